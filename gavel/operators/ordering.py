@@ -48,3 +48,39 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no",
     return numbered.select(
         *[c for c in df.columns],
         (F.col("_nr_offset") + (F.col("_nr_pos") - F.col("_nr_first")) + F.lit(1)).alias(name))
+
+
+def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
+                      name: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row with the same ``key`` in ``order``.
+
+    Also adds ``<name>_exists``: whether there is such a row. Equivalent to
+    ``lag(value)`` over a window partitioned by key, but a key holding a large
+    share of the rows is split across tasks: rows are range-partitioned on
+    (key, order) and pinned, the lag is taken inside each partition, and the
+    first row of a key in a partition takes the last value of that key in
+    the nearest earlier partition, found over one row per (partition, key).
+    ``order`` must be a total order within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key)] + [F.col(c) for c in order]
+    checkpoint_root(spark)
+    placed = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_pv_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_pv_part", key).orderBy(*[F.col(c) for c in order])
+    with_local = placed.select(
+        "*", F.lag(value).over(local).alias("_pv_lag"),
+        (F.row_number().over(local) == 1).alias("_pv_first"))
+    ordering = F.struct(*[F.col(c) for c in order])
+    segments = placed.groupBy("_pv_part", key).agg(
+        F.max_by(F.col(value), ordering).alias("_pv_last"))
+    across = Window.partitionBy(key).orderBy("_pv_part")
+    segments = segments.select(
+        "_pv_part", key, F.lag("_pv_last").over(across).alias("_pv_carry"),
+        (F.lag("_pv_part").over(across).isNotNull()).alias("_pv_has_carry"))
+    joined = with_local.join(segments, ["_pv_part", key])
+    previous = F.when(F.col("_pv_first"), F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
+    exists = F.when(F.col("_pv_first"), F.col("_pv_has_carry")).otherwise(F.lit(True))
+    return joined.select(*df.columns, previous.alias(name), exists.alias(f"{name}_exists"))

@@ -58,47 +58,32 @@ def trailing_window(statements: DataFrame, as_of, days: int = LOOKBACK_DAYS,
     return statements.withColumn(date_col, parsed).where(F.col(date_col) > cutoff)
 
 
-def paid_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
-                    exempt: Sequence[str] = EXEMPT_SALES,
-                    entered_before: dt.datetime | None = None) -> DataFrame:
-    """The typed payment report at ``as_of``; never reads the wall clock.
-
-    ``entered_before`` limits payments to those recorded before a moment, to
-    rebuild the report as an earlier run saw it.
-
-    Plan shape: the statements are filtered first (window, positive total,
-    held sale), and payments and lines are semi-joined to that smaller set
-    before they are aggregated, so history outside the window is never
-    summed. Payments and lots are summed separately and then joined, so they
-    do not multiply each other. Every join is an equi-join that the
-    optimizer may broadcast or sort-merge by size, with skew handled by
-    adaptive execution.
-    """
+def qualifying_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
+                          exempt: Sequence[str] = EXEMPT_SALES) -> DataFrame:
+    """Statements in the window, with a positive total and a held or exempt sale, with that sale."""
     as_of = as_datetime(as_of)
     statements = trailing_window(positive_statements(src.statements), as_of, days)
     sales = held_or_exempt(src.sales, as_of, exempt).select("sale_id", "sale_no", "sale_date")
-    qualifying = statements.join(sales, "sale_id")
-    keys = qualifying.select("statement_no")
+    return statements.join(sales, "sale_id")
 
-    payments = src.payments
-    if entered_before is not None:
-        payments = payments.where(F.col("entered_at") < timestamp_literal(entered_before))
-    payments = payments.select("statement_no", "pay_date", "method", "amount")
-    bank = bank_paid_only(payment_totals(payments.join(keys, "statement_no", "left_semi")))
 
+def statement_details(src: Sources, qualifying: DataFrame) -> DataFrame:
+    """Qualifying statements with their lot sums and their vendor's names."""
+    keys = qualifying.select("statement_no")
     lines = src.lines.join(keys, "statement_no", "left_semi")
     lots = lot_totals(lines, qualifying.select("statement_no", "sale_id"), src.lots,
                       src.vat_rates)
-
     clients = src.clients.select(
         F.col("client_ref").alias("vendor_ref"),
         display_name(F.col("company_name"), F.col("title"), F.col("first_name"),
                      F.col("surname")).alias("account_name"),
         F.col("account_name").alias("payee"))
+    return qualifying.join(lots, "statement_no", "left").join(clients, "vendor_ref", "left")
+
 
-    rows = (qualifying.join(bank, "statement_no")
-            .join(lots, "statement_no", "left")
-            .join(clients, "vendor_ref", "left"))
+def report_rows(details: DataFrame, bank: DataFrame) -> DataFrame:
+    """Statement details joined to their bank-paid payment groups, as report columns."""
+    rows = details.join(bank, "statement_no")
     return rows.select(
         "sale_no", "sale_date", "vendor_ref", "account_name", "payee", "statement_no",
         "statement_date",
@@ -111,6 +96,32 @@ def paid_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
     )
 
 
+def paid_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
+                    exempt: Sequence[str] = EXEMPT_SALES,
+                    entered_before: dt.datetime | None = None) -> DataFrame:
+    """The typed payment report at ``as_of``; never reads the wall clock.
+
+    ``entered_before`` limits payments to those recorded before a moment, to
+    rebuild the report as an earlier run saw it.
+
+    Plan shape: the statements are filtered first (window, positive total,
+    held sale), and payments and lines are semi-joined to that smaller set
+    before they are aggregated, so history outside the window is never
+    summed. Payments and lots are summed separately and then joined, so they
+    do not multiply each other. Every join is an equi-join that the
+    optimizer may broadcast or sort-merge by size, with skew handled by
+    adaptive execution.
+    """
+    qualifying = qualifying_statements(src, as_of, days, exempt)
+    payments = src.payments
+    if entered_before is not None:
+        payments = payments.where(F.col("entered_at") < timestamp_literal(entered_before))
+    payments = payments.select("statement_no", "pay_date", "method", "amount")
+    keys = qualifying.select("statement_no")
+    bank = bank_paid_only(payment_totals(payments.join(keys, "statement_no", "left_semi")))
+    return report_rows(statement_details(src, qualifying), bank)
+
+
 def render_report(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 13 report columns as the text the baseline and attachments show.
 
