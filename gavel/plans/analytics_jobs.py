@@ -281,3 +281,14 @@ FROM {sold} GROUP BY sale_type""",
 
 
 REFERENCE_SQL = _reference_sql()
+
+
+def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected wait for payment of each statement still awaiting one, from a model of past waits."""
+    from gavel.operators.delay_model import delay_features, fit_delay_model, score_open_statements
+
+    src = load_sources(spark, source_dir)
+    features = delay_features(src)
+    fitted = fit_delay_model(features)
+    awaiting = A.unpaid_statements(src.statements, src.payments)
+    return score_open_statements(fitted, features, awaiting)
