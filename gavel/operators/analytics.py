@@ -187,11 +187,21 @@ def approx_vendors_per_type(statements: DataFrame, sales: DataFrame,
         F.approx_count_distinct("vendor_ref", rsd).cast("double").alias("vendors"))
 
 
+# The sketch returns the value at rank ceil(q * n); asking for q minus half
+# the rank tolerance centres the answer's rank on q instead of just above it.
+RANK_CENTRING = 0.005
+
+
 def approx_hammer_quantiles(sales: DataFrame, lots: DataFrame,
                             accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 hammer price of sold lots per sale type."""
+    """Approximate p50, p90 and p99 hammer price of sold lots per sale type.
+
+    One pass with a mergeable quantile sketch per type (partial aggregation
+    before the shuffle); each answer is one of the type's prices.
+    """
     sold = sold_lots_with_type(lots, sales)
-    q = F.percentile_approx("hammer_ex_vat", [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx("hammer_ex_vat", [p - RANK_CENTRING for p in (0.5, 0.9, 0.99)],
+                            accuracy)
     agg = sold.groupBy("sale_type").agg(_count("lots"), q.alias("_q"))
     return agg.select("sale_type", "lots", *[F.col("_q")[i].cast("double").alias(n)
                                               for i, n in enumerate(["p50", "p90", "p99"])])
@@ -202,7 +212,8 @@ def approx_payment_median(payments: DataFrame, accuracy: int = 10000) -> DataFra
     rows = payments.where(F.col("amount").isNotNull())
     return rows.groupBy(method_bucket(F.col("method")).alias("bucket")).agg(
         _count("payments"),
-        F.percentile_approx("amount", 0.5, accuracy).cast("double").alias("median_amount"))
+        F.percentile_approx("amount", 0.5 - RANK_CENTRING, accuracy).cast("double")
+        .alias("median_amount"))
 
 
 def audit_sample(report: DataFrame, fraction: float = 0.05, seed: int = 20260701) -> DataFrame:
