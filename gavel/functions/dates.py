@@ -7,30 +7,14 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first forms that staff key statement dates in. Each may carry a
-# trailing " HH:mm:ss", which is ignored.
+# Day-first forms that staff key statement dates in, as text shapes and as
+# the date layouts that read them. Each may carry a trailing " HH:mm:ss",
+# which is ignored.
 _TIME_SUFFIX = r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_NAMED = r"^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-
-# English month abbreviations and full names, lower case, with their numbers.
-MONTH_NUMBERS = {
-    "jan": 1, "feb": 2, "mar": 3, "apr": 4, "may": 5, "jun": 6,
-    "jul": 7, "aug": 8, "sep": 9, "oct": 10, "nov": 11, "dec": 12,
-    "january": 1, "february": 2, "march": 3, "april": 4, "june": 6,
-    "july": 7, "august": 8, "september": 9, "october": 10, "november": 11,
-    "december": 12,
-}
-
-
-def _month_number(name: Column) -> Column:
-    lowered = F.lower(name)
-    expr = None
-    for text, number in MONTH_NUMBERS.items():
-        cond = lowered == F.lit(text)
-        expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
-    return expr
+_SHAPE = (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+          r"|[0-9]{1,2} [A-Za-z]+ [0-9]{4}"
+          r"|[0-9]{4}-[0-9]{2}-[0-9]{2})$")
+DATE_LAYOUTS = ("d/M/yyyy", "d MMM yyyy", "d MMMM yyyy", "yyyy-MM-dd")
 
 
 def parse_uk_date(text: Column) -> Column:
@@ -39,23 +23,12 @@ def parse_uk_date(text: Column) -> Column:
     Accepts d/M/yyyy, d MMM yyyy and d MMMM yyyy (English month names, any
     case) and yyyy-MM-dd, each optionally followed by " HH:mm:ss", after
     trimming spaces. Impossible dates, two-digit years and other text give
-    NULL. Runs as native expressions, so it stays inside generated code.
+    NULL. The shape is checked once by pattern (so a two-digit year is never
+    read as year 26); Spark's date parser then reads the matching layout.
     """
     base = F.regexp_replace(F.trim(text), _TIME_SUFFIX, "")
-    is_slash = base.rlike(_SLASH)
-    is_named = base.rlike(_NAMED)
-    is_iso = base.rlike(_ISO)
-    day = (F.when(is_slash, F.regexp_extract(base, _SLASH, 1))
-           .when(is_named, F.regexp_extract(base, _NAMED, 1))
-           .when(is_iso, F.regexp_extract(base, _ISO, 3)))
-    month = (F.when(is_slash, F.regexp_extract(base, _SLASH, 2).cast("int"))
-             .when(is_named, _month_number(F.regexp_extract(base, _NAMED, 2)))
-             .when(is_iso, F.regexp_extract(base, _ISO, 2).cast("int")))
-    year = (F.when(is_slash, F.regexp_extract(base, _SLASH, 3))
-            .when(is_named, F.regexp_extract(base, _NAMED, 3))
-            .when(is_iso, F.regexp_extract(base, _ISO, 1)))
-    iso_text = F.format_string("%04d-%02d-%02d", year.cast("int"), month, day.cast("int"))
-    return F.when(month.isNotNull(), F.try_to_date(iso_text, "yyyy-MM-dd"))
+    parsed = F.coalesce(*[F.try_to_date(base, layout) for layout in DATE_LAYOUTS])
+    return F.when(base.rlike(_SHAPE), parsed)
 
 
 def format_day(date: Column) -> Column:

@@ -69,11 +69,22 @@ def sale_keys(new: DataFrame) -> DataFrame:
     return keys.withColumn("key_offset", rows_before + 2 * (F.col("run_id") - 1)).drop("_starts")
 
 
-def numbered_details(new: DataFrame, keys: DataFrame) -> DataFrame:
-    """New rows with run_id and their line number within the type's attachment."""
+DETAIL_ORDER = ["sale_type", "t_sale_date", "sale_no", "t_statement_no", "t_payment_date"]
+
+
+def number_details(new: DataFrame) -> DataFrame:
+    """New rows numbered ``_g`` 1..n by type, then report order; pinned by the numbering."""
     order = [F.col("sale_type"), F.col("t_sale_date").asc_nulls_first(), F.col("sale_no"),
              F.col("t_statement_no"), F.col("t_payment_date").asc_nulls_first()]
-    numbered = number_rows(new, order, name="_g")
+    return number_rows(new, order, name="_g")
+
+
+def numbered_details(numbered: DataFrame, keys: DataFrame) -> DataFrame:
+    """Numbered new rows with run_id and their line number within the type's attachment.
+
+    A key's rows are consecutive in the numbering, so a row's place in its
+    key is its number minus the key's first number.
+    """
     firsts = numbered.groupBy(*_KEY).agg(F.min("_g").alias("_first"))
     k = keys.join(firsts, [keys["sale_type"] == firsts["sale_type"],
                            keys["t_sale_date"].eqNullSafe(firsts["t_sale_date"]),
@@ -183,13 +194,27 @@ class Layout:
 
 
 def build_layout(new: DataFrame) -> Layout:
-    """Lay out rendered new rows that carry the typed columns of TYPED_FOR_LAYOUT as ``t_*``."""
-    new = with_sale_type(new)
-    keys = sale_keys(new)
-    details = numbered_details(new, keys)
+    """Lay out rendered new rows that carry the typed columns of TYPED_FOR_LAYOUT as ``t_*``.
+
+    The rows are numbered (and so pinned) once; every other product is
+    derived from that pinned set and small per-key or per-type tables.
+    """
+    numbered = number_details(with_sale_type(new))
+    keys = sale_keys(numbered)
+    details = numbered_details(numbered, keys)
     subtotals = run_subtotals(details)
     runs = run_lines(keys)
     types = type_order(keys)
     by_type = type_layout(details, subtotals, runs)
-    return Layout(new=new, keys=keys, details=details, subtotals=subtotals, runs=runs,
-                  types=types, type_layout=by_type, master_layout=master_layout(by_type, types))
+    return Layout(new=numbered.drop("_g"), keys=keys, details=details, subtotals=subtotals,
+                  runs=runs, types=types, type_layout=by_type,
+                  master_layout=master_layout(by_type, types))
+
+
+def pinned(layout: Layout) -> Layout:
+    """The layout with its attachment lines materialised once, for several writes."""
+    by_type = layout.type_layout.checkpoint(eager=True)
+    types = layout.types.checkpoint(eager=True)
+    return Layout(new=layout.new, keys=layout.keys, details=layout.details,
+                  subtotals=layout.subtotals, runs=layout.runs, types=types,
+                  type_layout=by_type, master_layout=master_layout(by_type, types))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.functions.dates import as_datetime
 from gavel.operators.diff import new_rows
-from gavel.operators.layout import TYPED_FOR_LAYOUT, Layout, build_layout
+from gavel.operators.layout import TYPED_FOR_LAYOUT, Layout, build_layout, pinned
 from gavel.operators.manifest import dispatch_manifest
 from gavel.plans.report import LOOKBACK_DAYS, paid_statements, render_report
 from gavel.session import checkpoint_root
@@ -115,6 +115,7 @@ def run_report(spark: SparkSession, src: Sources, routes: DataFrame, state_root:
 def publish(layout: Layout, routes: DataFrame, paths: RunPaths,
             after_step: Callable[[str], None] | None = None) -> None:
     """Write the type reports, the master report and the manifest of one run."""
+    layout = pinned(layout)
     write_lines(as_lines(layout.type_layout, group="sale_type"), paths.type_reports,
                 group="sale_type")
     if after_step:

@@ -71,7 +71,10 @@ def statement_details(src: Sources, qualifying: DataFrame) -> DataFrame:
     """Qualifying statements with their lot sums and their vendor's names."""
     keys = qualifying.select("statement_no")
     lines = src.lines.join(keys, "statement_no", "left_semi")
-    lots = lot_totals(lines, qualifying.select("statement_no", "sale_id"), src.lots,
+    # Only lots of the qualifying statements' sales can match; dropping the
+    # rest before the (sale_id, lot_no) shuffle keeps history out of it.
+    sale_lots = src.lots.join(qualifying.select("sale_id").distinct(), "sale_id", "left_semi")
+    lots = lot_totals(lines, qualifying.select("statement_no", "sale_id"), sale_lots,
                       src.vat_rates)
     clients = src.clients.select(
         F.col("client_ref").alias("vendor_ref"),
