@@ -320,3 +320,27 @@ def commission_by_sale_type(lots: DataFrame, sales: DataFrame) -> DataFrame:
     rate = F.when(F.col("hammer") != F.lit(0),
                   F.col("commission").cast("double") / F.col("hammer").cast("double"))
     return agg.withColumn("rate", rate)
+
+
+def sale_payment_progress(sales: DataFrame, statements: DataFrame,
+                          payments: DataFrame) -> DataFrame:
+    """Per sale: amount due to its vendors and what has been paid, by method, with the paid share.
+
+    Payments are bucketed per (statement, payment date) and summed per sale;
+    the share is all paid over the amount due (NULL when nothing is due).
+    """
+    due = statements.groupBy("sale_id").agg(_money_sum("total", "total_due"))
+    paid = (payment_totals(payments)
+            .join(statements.select("statement_no", "sale_id"), "statement_no")
+            .groupBy("sale_id").agg(F.sum("other_total").alias("bank_paid"),
+                                    F.sum("cheque_total").alias("cheque_paid"),
+                                    F.sum("contra_total").alias("contra_paid")))
+    out = sales.select("sale_id", "sale_no").join(due, "sale_id", "left") \
+        .join(paid, "sale_id", "left")
+    sums = [F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias(c)
+            for c in ("bank_paid", "cheque_paid", "contra_paid")]
+    out = out.select("sale_id", "sale_no", "total_due", *sums)
+    all_paid = F.col("bank_paid") + F.col("cheque_paid") + F.col("contra_paid")
+    share = F.when(F.col("total_due") > F.lit(0),
+                   all_paid.cast("double") / F.col("total_due").cast("double"))
+    return out.withColumn("paid_share", share)

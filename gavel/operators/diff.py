@@ -41,3 +41,20 @@ WHERE NOT EXISTS (
 def new_rows_sql(current: str, baseline: str, cols: Sequence[str] = REPORT_COLUMNS) -> str:
     match = " AND ".join(f"coalesce(c.{c}, '') = coalesce(b.{c}, '')" for c in cols)
     return NEW_ROWS_SQL.format(current=current, baseline=baseline, match=match)
+
+
+def new_row_reasons(new: DataFrame, baseline: DataFrame | None,
+                    key_cols: Sequence[str] = ("statement_no", "payment_date")) -> DataFrame:
+    """Tag each new row 'changed' or 'first_seen'.
+
+    A new row is 'changed' when the baseline already held a row for the same
+    statement and payment date (as rendered) with other text, such as a
+    lower balance after another payment; otherwise it is reported for the
+    first time. The baseline side is reduced to its distinct keys first.
+    """
+    if baseline is None:
+        return new.withColumn("reason", F.lit("first_seen"))
+    seen = baseline.select(*key_cols).distinct().withColumn("_seen", F.lit(True))
+    tagged = new.join(seen, list(key_cols), "left")
+    reason = F.when(F.col("_seen"), F.lit("changed")).otherwise(F.lit("first_seen"))
+    return tagged.withColumn("reason", reason).drop("_seen")

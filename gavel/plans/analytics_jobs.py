@@ -142,6 +142,12 @@ def commission_by_sale_type(spark: SparkSession, source_dir: str) -> DataFrame:
                                      _t(spark, source_dir, "sale_details"))
 
 
+def sale_payment_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.sale_payment_progress(_t(spark, source_dir, "sale_details"),
+                                   _t(spark, source_dir, "statements"),
+                                   _t(spark, source_dir, "statement_payments"))
+
+
 # --- reference SQL (DuckDB) for the exact jobs above, used by tests -----------------
 
 def _reference_sql() -> dict[str, str]:
@@ -271,6 +277,19 @@ SELECT strftime(sale_date, '%Y-%m') AS month, count(*) AS lots,
        CAST(sum(commission_ex_vat) AS {m4}) AS commission_ex_vat,
        CAST(sum(commission_vat) AS {m4}) AS commission_vat
 FROM {sold} GROUP BY 1""",
+        "sale_payment_progress": f"""
+SELECT d.sale_id, d.sale_no, s.total_due,
+       CAST(coalesce(p.bank, 0) AS {m4}) AS bank_paid, CAST(coalesce(p.cheque, 0) AS {m4}) AS cheque_paid,
+       CAST(coalesce(p.contra, 0) AS {m4}) AS contra_paid,
+       CASE WHEN s.total_due > 0 THEN CAST(coalesce(p.bank, 0) + coalesce(p.cheque, 0)
+            + coalesce(p.contra, 0) AS DOUBLE) / CAST(s.total_due AS DOUBLE) END AS paid_share
+FROM sale_details d
+LEFT JOIN (SELECT sale_id, CAST(sum(total) AS {m4}) AS total_due FROM statements GROUP BY sale_id) s
+  ON s.sale_id = d.sale_id
+LEFT JOIN (SELECT st.sale_id, sum(b.other_total) AS bank, sum(b.cheque_total) AS cheque,
+                  sum(b.contra_total) AS contra
+           FROM ({PAYMENTS_BY_METHOD_SQL}) b JOIN statements st ON st.statement_no = b.statement_no
+           GROUP BY st.sale_id) p ON p.sale_id = d.sale_id""",
         "commission_by_sale_type": f"""
 SELECT sale_type, count(*) AS lots, CAST(sum(hammer_ex_vat) AS {m4}) AS hammer,
        CAST(sum(commission_ex_vat) AS {m4}) AS commission, CAST(sum(commission_vat) AS {m4}) AS commission_vat,

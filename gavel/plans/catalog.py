@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "snapshot_advance": inc.snapshot_advance,
     "incremental_retry": inc.incremental_retry,
     "daily_backfill": inc.daily_backfill,
+    "new_row_reasons": inc.new_row_reasons_job,
     # accounts analytics
     "sale_settlement_summary": ana.sale_settlement_summary,
     "sell_through_by_type": ana.sell_through_by_type,
@@ -97,6 +98,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vat_by_month": ana.vat_by_month,
     "commission_by_sale_type": ana.commission_by_sale_type,
     "payment_delay_model": ana.payment_delay_model,
+    "sale_payment_progress": ana.sale_payment_progress,
     # change feed
     "statements_upsert": chg.statements_upsert,
     "statement_state_as_of": chg.statement_state_as_of,

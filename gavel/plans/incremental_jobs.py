@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.functions.dates import as_datetime
-from gavel.operators.diff import new_rows
+from gavel.operators.diff import new_row_reasons, new_rows
 from gavel.operators.layout import Layout, build_layout
 from gavel.operators.ordering import number_rows
 from gavel.plans.incremental import (
@@ -53,6 +53,19 @@ def scenario_new_rows(spark: SparkSession, src: Sources) -> DataFrame:
     return new_rows(current, baseline.select(*REPORT_COLUMNS))
 
 
+def new_row_reasons_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each new row of the 2026-07-01 run, tagged 'changed' or 'first_seen'."""
+    src = load_sources(spark, source_dir)
+    checkpoint_root(spark)
+    current = rendered_report(src, REPORT_AS_OF).checkpoint(eager=True)
+    baseline = rendered_report(src, BASELINE_AS_OF, entered_before=BASELINE_AS_OF) \
+        .select(*REPORT_COLUMNS)
+    tagged = new_row_reasons(new_rows(current, baseline), baseline)
+    return tagged.select(F.col("t_statement_no").alias("statement_no"),
+                         F.col("t_payment_date").alias("payment_date"),
+                         F.substring("sale_no", 1, 2).alias("sale_type"), "reason")
+
+
 def scenario_layout(spark: SparkSession, source_dir: str) -> Layout:
     return build_layout(scenario_new_rows(spark, load_sources(spark, source_dir)))
 
@@ -302,6 +315,13 @@ FROM (SELECT sale_type, min(g) AS first_g
         "sale_runs": f"SELECT sale_type, statement_no, payment_date, sale_no, run_id FROM ({runs})",
         "sale_subtotals": subtotals,
         "type_first_seen_order": first_seen,
+        "new_row_reasons": f"""
+SELECT t.statement_no, t.payment_date, t.sale_type,
+       CASE WHEN EXISTS (SELECT 1 FROM ({baseline}) b
+                         WHERE b.statement_no = CAST(t.statement_no AS VARCHAR)
+                           AND b.payment_date = {rendered_cols['payment_date']})
+            THEN 'changed' ELSE 'first_seen' END AS reason
+FROM ({typed_new}) t""",
     }
 
 
