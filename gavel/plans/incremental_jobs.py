@@ -19,9 +19,11 @@ from gavel.functions.dates import as_datetime
 from gavel.operators.diff import new_row_reasons, new_rows
 from gavel.operators.layout import Layout, build_layout
 from gavel.operators.ordering import number_rows
+from gavel.operators.layout import TYPED_FOR_LAYOUT
 from gavel.plans.incremental import (
-    RunPaths, default_run_id, new_rows_for_run, rendered_report, run_report, seed_baseline,
+    RunPaths, default_run_id, rendered_report, run_report, seed_baseline,
 )
+from gavel.plans.report import paid_statements_by_day, render_report
 from gavel.session import checkpoint_root, scratch_dir
 from gavel.sources.baselines import BaselineStore
 from gavel.sources.csv_reports import as_lines, read_lines, read_snapshot, write_lines
@@ -217,22 +219,39 @@ def backfill(spark: SparkSession, src: Sources, state_root: str, out_root: str,
     against the previous day's committed report; the first day's baseline
     is the report of the day before it. New rows go to
     ``out_root/run_date=D/``. A rerun resumes after the last committed day.
+
+    The reports of all remaining days are computed together in one plan
+    and pinned; the per-day steps are then only the diff and the commits.
     """
     store = BaselineStore(spark, state_root)
     latest = store.latest()
+    seed_day = None
     if latest is None:
-        seed_day = as_datetime(first_day - dt.timedelta(days=1))
-        seed_baseline(spark, src, store, seed_day, entered_before=seed_day)
-        day = first_day
+        seed_day = first_day - dt.timedelta(days=1)
+        start = first_day
     else:
-        day = max(first_day, latest[1].date() + dt.timedelta(days=1))
-    while day <= last_day:
-        as_of = as_datetime(day)
-        rendered, new = new_rows_for_run(spark, src, store, as_of, entered_before=as_of)
-        new.select(*REPORT_COLUMNS).fillna("").write.mode("overwrite").parquet(
-            os.path.join(out_root, f"run_date={day.isoformat()}"))
-        store.commit(default_run_id(as_of), as_of, rendered)
-        day += dt.timedelta(days=1)
+        start = max(first_day, latest[1].date() + dt.timedelta(days=1))
+    if start <= last_day:
+        checkpoint_root(spark)
+        report = paid_statements_by_day(src, seed_day or start, last_day)
+        rendered = render_report(report, keep=["run_date", *TYPED_FOR_LAYOUT]) \
+            .checkpoint(eager=True)
+
+        def day_report(day: dt.date) -> DataFrame:
+            return rendered.where(F.col("t_run_date") == F.lit(day)).drop("t_run_date")
+
+        if seed_day is not None:
+            seed_at = as_datetime(seed_day)
+            store.commit(default_run_id(seed_at), seed_at, day_report(seed_day))
+        day = start
+        while day <= last_day:
+            as_of = as_datetime(day)
+            current = day_report(day)
+            new = new_rows(current, store.read_latest(before=as_of))
+            new.select(*REPORT_COLUMNS).fillna("").write.mode("overwrite").parquet(
+                os.path.join(out_root, f"run_date={day.isoformat()}"))
+            store.commit(default_run_id(as_of), as_of, current)
+            day += dt.timedelta(days=1)
     found = spark.read.schema(BACKFILL_SCHEMA).parquet(out_root)
     return found.where(F.col("run_date").between(F.lit(first_day), F.lit(last_day))).select(
         "run_date", *REPORT_COLUMNS)

@@ -21,7 +21,7 @@ from gavel.functions.dates import (
 from gavel.functions.money import format_money
 from gavel.functions.text import display_name, single_line
 from gavel.operators.lots import lot_totals, net_total
-from gavel.operators.payments import bank_paid_only, payment_totals
+from gavel.operators.payments import bank_paid_only, bucket_sums, payment_totals
 from gavel.sources.schemas import MONEY_SUM, REPORT_COLUMNS
 from gavel.sources.tables import Sources
 
@@ -210,3 +210,52 @@ FROM ({paid_statements_sql(as_of, days, entered_before)})
 
 PAID_STATEMENTS_SQL = paid_statements_sql()
 REPORT_PROJECTION_SQL = report_projection_sql()
+
+
+def paid_statements_by_day(src: Sources, first_day: dt.date, last_day: dt.date,
+                           days: int = LOOKBACK_DAYS,
+                           exempt: Sequence[str] = EXEMPT_SALES) -> DataFrame:
+    """The report of every run day in [first_day, last_day] at once, with a run_date column.
+
+    Run day D is the report at D 00:00:00 with the payments recorded before
+    it, exactly as ``paid_statements(src, D, entered_before=D)``. Statement
+    details (window, lots, names) are built once for the widest window. A
+    statement qualifies on a contiguous range of days (from its sale's date
+    until 179 days after its statement date) and a payment counts from the
+    day after it was recorded, so each row is exploded over just those days:
+    the fan-out is bounded by the number of run days, and no join pairs rows
+    with days.
+    """
+    first_ts, last_ts = as_datetime(first_day), as_datetime(last_day)
+    first, last = F.lit(first_ts.date()), F.lit(last_ts.date())
+    statements = trailing_window(positive_statements(src.statements), first_ts, days)
+    sales = held_or_exempt(src.sales, last_ts, exempt).select("sale_id", "sale_no", "sale_date")
+    widest = statements.join(sales, "sale_id")
+    exempt_keys = [s.upper().rstrip(" ") for s in exempt]
+    is_exempt = F.upper(F.rtrim(F.col("sale_no"))).isin(*exempt_keys)
+    # held by D 00:00 means sale_date <= D, i.e. D is on or after the sale's day, rounded up
+    held_from = F.when(F.col("sale_date") == F.to_date("sale_date").cast("timestamp_ntz"),
+                       F.to_date("sale_date")).otherwise(F.date_add(F.to_date("sale_date"), 1))
+    start = F.when(is_exempt, first).otherwise(F.greatest(first, held_from))
+    end = F.least(last, F.date_add(F.col("statement_date"), days - 1))
+    details = statement_details(src, widest)
+    details_by_day = details.where(start <= end).withColumn(
+        "run_date", F.explode(F.sequence(start, end)))
+
+    keys = widest.select("statement_no")
+    payments = src.payments.join(keys, "statement_no", "left_semi")
+    counted_from = F.greatest(first, F.date_add(F.to_date("entered_at"), 1))
+    payments_by_day = payments.where(counted_from <= last).select(
+        "statement_no", "pay_date", "method", "amount",
+        F.explode(F.sequence(counted_from, last)).alias("run_date"))
+    totals = payments_by_day.groupBy("run_date", "statement_no", "pay_date").agg(
+        *bucket_sums(F.col("method"), F.col("amount")))
+    bank = totals.where(F.col("other_total") != F.lit(0)).select(
+        "run_date", "statement_no", "pay_date", F.col("other_total").alias("bank_transfer"))
+    rows = details_by_day.join(bank, ["run_date", "statement_no"])
+    return rows.select(
+        "run_date", "sale_no", "sale_date", "vendor_ref", "account_name", "payee", "statement_no",
+        "statement_date", F.col("total").alias("amount"), "left_to_pay",
+        single_line(F.col("notes")).alias("notes"), net_total().alias("net_total"),
+        F.col("pay_date").alias("payment_date"),
+        F.col("bank_transfer").cast(MONEY_SUM).alias("bank_transfer"))
