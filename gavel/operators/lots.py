@@ -75,16 +75,20 @@ def lot_total_aggregates() -> list:
     ]
 
 
+def lot_sums(lines_sale: DataFrame, lots: DataFrame, vat_rates: DataFrame) -> DataFrame:
+    """Per statement_no: the eight lot sums over lines that already carry their sale_id."""
+    sold = with_vat_rate(with_sold_lots(lines_sale, lots), vat_rates)
+    return sold.groupBy("statement_no").agg(*lot_total_aggregates())
+
+
 def lot_totals(lines: DataFrame, statements: DataFrame, lots: DataFrame,
                vat_rates: DataFrame) -> DataFrame:
     """Per statement_no of ``lines``: goods, VAT split and commission split sums.
 
-    ``statements`` supplies each line's sale; passing an already-filtered
-    statement set restricts the lot join to the statements that matter.
-    Repeated lines count each time.
+    ``statements`` supplies each line's sale (NULL for lines of unknown
+    statements, which then match no lot). Repeated lines count each time.
     """
-    sold = with_vat_rate(with_sold_lots(lines_with_sale(lines, statements), lots), vat_rates)
-    return sold.groupBy("statement_no").agg(*lot_total_aggregates())
+    return lot_sums(lines_with_sale(lines, statements), lots, vat_rates)
 
 
 def net_total() -> Column:

@@ -20,7 +20,7 @@ from gavel.functions.dates import (
 )
 from gavel.functions.money import format_money
 from gavel.functions.text import display_name, single_line
-from gavel.operators.lots import lot_totals, net_total
+from gavel.operators.lots import lot_sums, net_total
 from gavel.operators.payments import bank_paid_only, bucket_sums, payment_totals
 from gavel.sources.schemas import MONEY_SUM, REPORT_COLUMNS
 from gavel.sources.tables import Sources
@@ -69,13 +69,12 @@ def qualifying_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
 
 def statement_details(src: Sources, qualifying: DataFrame) -> DataFrame:
     """Qualifying statements with their lot sums and their vendor's names."""
-    keys = qualifying.select("statement_no")
-    lines = src.lines.join(keys, "statement_no", "left_semi")
-    # Only lots of the qualifying statements' sales can match; dropping the
-    # rest before the (sale_id, lot_no) shuffle keeps history out of it.
+    # One inner join keeps only the qualifying statements' lines and gives
+    # each its sale; only lots of those sales can match, so the rest are
+    # dropped before the (sale_id, lot_no) shuffle.
+    lines = src.lines.join(qualifying.select("statement_no", "sale_id"), "statement_no")
     sale_lots = src.lots.join(qualifying.select("sale_id").distinct(), "sale_id", "left_semi")
-    lots = lot_totals(lines, qualifying.select("statement_no", "sale_id"), sale_lots,
-                      src.vat_rates)
+    lots = lot_sums(lines, sale_lots, src.vat_rates)
     clients = src.clients.select(
         F.col("client_ref").alias("vendor_ref"),
         display_name(F.col("company_name"), F.col("title"), F.col("first_name"),
