@@ -21,6 +21,7 @@ from gavel.functions.dates import parse_uk_date
 from gavel.functions.text import sale_type
 from gavel.sources.tables import Sources
 
+
 def delay_features(src: Sources) -> DataFrame:
     """One row per statement with a readable date and a known sale: features and first payment."""
     st = src.statements.select(

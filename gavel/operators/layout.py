@@ -56,7 +56,8 @@ def sale_keys(new: DataFrame) -> DataFrame:
     detail row in its type's attachment: earlier rows plus a subtotal and a
     spacer for each earlier run.
     """
-    keys = new.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    firsts = [F.min("_g").alias("_first")] if "_g" in new.columns else []
+    keys = new.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("rows"), *firsts)
     order = Window.partitionBy("sale_type").orderBy(
         F.col("t_sale_date").asc_nulls_first(), F.col("sale_no").asc())
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,13 +84,9 @@ def numbered_details(numbered: DataFrame, keys: DataFrame) -> DataFrame:
     """Numbered new rows with run_id and their line number within the type's attachment.
 
     A key's rows are consecutive in the numbering, so a row's place in its
-    key is its number minus the key's first number.
+    key is its number minus the key's first number (kept on the key table).
     """
-    firsts = numbered.groupBy(*_KEY).agg(F.min("_g").alias("_first"))
-    k = keys.join(firsts, [keys["sale_type"] == firsts["sale_type"],
-                           keys["t_sale_date"].eqNullSafe(firsts["t_sale_date"]),
-                           keys["sale_no"] == firsts["sale_no"]]) \
-        .select(keys["*"], firsts["_first"])
+    k = keys.alias("k")
     joined = numbered.join(k, _key_join(numbered, k))
     return joined.select(
         numbered["*"], k["run_id"],
