@@ -344,3 +344,28 @@ def sale_payment_progress(sales: DataFrame, statements: DataFrame,
     share = F.when(F.col("total_due") > F.lit(0),
                    all_paid.cast("double") / F.col("total_due").cast("double"))
     return out.withColumn("paid_share", share)
+
+
+def vendor_statement_history(statements: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per vendor, its statements in date order with the running amount outstanding.
+
+    Statements are ordered by their read statement date (undated last), then
+    number. ``outstanding`` is the running sum of left_to_pay (NULLs
+    skipped), ``seq`` the statement's place in the vendor's history and
+    ``first_paid`` the day of its first recorded payment. The running values
+    come from a range-partitioned pass, so a trade vendor with a large share
+    of the statements is spread over many tasks.
+    """
+    from gavel.operators.ordering import running_in_order
+
+    first_paid = payments.groupBy("statement_no").agg(
+        F.to_date(F.min("pay_date")).alias("first_paid"))
+    rows = statements.select(
+        "vendor_ref", "statement_no", parse_uk_date(F.col("statement_date")).alias("statement_date"),
+        "total", "left_to_pay").join(first_paid, "statement_no", "left")
+    order = [F.col("statement_date").asc_nulls_last(), F.col("statement_no")]
+    history = running_in_order(rows, "vendor_ref", order, "left_to_pay", name="outstanding")
+    return history.select(
+        "vendor_ref", F.col("outstanding_position").cast("bigint").alias("seq"), "statement_no",
+        "statement_date", "total", "left_to_pay", "first_paid",
+        F.col("outstanding").cast(MONEY_SUM).alias("outstanding"))

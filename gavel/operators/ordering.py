@@ -84,3 +84,40 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
     previous = F.when(F.col("_pv_first"), F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
     exists = F.when(F.col("_pv_first"), F.col("_pv_has_carry")).otherwise(F.lit(True))
     return joined.select(*df.columns, previous.alias(name), exists.alias(f"{name}_exists"))
+
+
+def running_in_order(df: DataFrame, key: str, order: Sequence[Column], value: str,
+                     name: str = "running", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` and ``<name>_position`` = 1, 2, ... within each key.
+
+    Equivalent to a sum and row_number over a window partitioned by key and
+    ordered by ``order`` (a total order within the key), with NULL values
+    skipped and the sum NULL until a non-NULL value appears. A key holding a
+    large share of the rows is split across tasks: rows are range-partitioned
+    on (key, order) and pinned, the running values are taken inside each
+    partition, and each key's totals from earlier partitions are carried in
+    from a table of one row per (partition, key).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key), *order]
+    checkpoint_root(spark)
+    placed = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_rn_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_rn_part", key).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = placed.select("*", F.sum(value).over(local).alias("_rn_sum"),
+                               F.count(F.lit(1)).over(local).alias("_rn_pos"))
+    segments = placed.groupBy("_rn_part", key).agg(F.sum(value).alias("_rn_seg_sum"),
+                                                    F.count(F.lit(1)).alias("_rn_seg_rows"))
+    earlier = Window.partitionBy(key).orderBy("_rn_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.select(
+        "_rn_part", key, F.sum("_rn_seg_sum").over(earlier).alias("_rn_carry_sum"),
+        F.coalesce(F.sum("_rn_seg_rows").over(earlier), F.lit(0)).alias("_rn_carry_rows"))
+    joined = with_local.join(carried, ["_rn_part", key])
+    total = F.when(F.col("_rn_sum").isNull() & F.col("_rn_carry_sum").isNull(), F.lit(None)) \
+        .otherwise(F.coalesce(F.col("_rn_sum"), F.lit(0)) + F.coalesce(F.col("_rn_carry_sum"), F.lit(0)))
+    return joined.select(*df.columns, total.alias(name),
+                         (F.col("_rn_pos") + F.col("_rn_carry_rows")).alias(f"{name}_position"))

@@ -148,6 +148,11 @@ def sale_payment_progress(spark: SparkSession, source_dir: str) -> DataFrame:
                                    _t(spark, source_dir, "statement_payments"))
 
 
+def vendor_statement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.vendor_statement_history(_t(spark, source_dir, "statements"),
+                                      _t(spark, source_dir, "statement_payments"))
+
+
 # --- reference SQL (DuckDB) for the exact jobs above, used by tests -----------------
 
 def _reference_sql() -> dict[str, str]:
@@ -290,6 +295,17 @@ LEFT JOIN (SELECT st.sale_id, sum(b.other_total) AS bank, sum(b.cheque_total) AS
                   sum(b.contra_total) AS contra
            FROM ({PAYMENTS_BY_METHOD_SQL}) b JOIN statements st ON st.statement_no = b.statement_no
            GROUP BY st.sale_id) p ON p.sale_id = d.sale_id""",
+        "vendor_statement_history": f"""
+SELECT vendor_ref, row_number() OVER w AS seq, statement_no, d AS statement_date, total,
+       left_to_pay, first_paid,
+       CAST(sum(left_to_pay) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS {m4}) AS outstanding
+FROM (SELECT s.vendor_ref, s.statement_no, {ds} AS d, s.total, s.left_to_pay, p.first_paid
+      FROM statements s
+      LEFT JOIN (SELECT statement_no, CAST(min(pay_date) AS DATE) AS first_paid
+                 FROM statement_payments GROUP BY statement_no) p
+        ON p.statement_no = s.statement_no)
+WINDOW w AS (PARTITION BY vendor_ref ORDER BY d ASC NULLS LAST, statement_no)""",
         "commission_by_sale_type": f"""
 SELECT sale_type, count(*) AS lots, CAST(sum(hammer_ex_vat) AS {m4}) AS hammer,
        CAST(sum(commission_ex_vat) AS {m4}) AS commission, CAST(sum(commission_vat) AS {m4}) AS commission_vat,

@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "commission_by_sale_type": ana.commission_by_sale_type,
     "payment_delay_model": ana.payment_delay_model,
     "sale_payment_progress": ana.sale_payment_progress,
+    "vendor_statement_history": ana.vendor_statement_history,
     # change feed
     "statements_upsert": chg.statements_upsert,
     "statement_state_as_of": chg.statement_state_as_of,

@@ -56,3 +56,14 @@ def test_extra_copies_keeps_all_but_one_of_each(spark):
     df = spark.createDataFrame(rows, "x long, y string")
     got = collections.Counter(map(tuple, extra_copies(df, chunk=1000).collect()))
     assert got == collections.Counter({(1, "a"): 2, (2, None): 1, (9, "hot"): 9000})
+
+
+def test_running_in_order_matches_window(spark):
+    from gavel.operators.ordering import running_in_order
+    df = skewed_rows(spark)
+    got = running_in_order(df, "k", [F.col("pos")], "v", name="run", partitions=6).collect()
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "pos", F.sum("v").over(w).alias("run"),
+                     F.row_number().over(Window.partitionBy("k").orderBy("pos")).alias("pos_in_key"))
+    assert {(r.k, r.pos): (r.run, r.run_position) for r in got} == \
+        {(r.k, r.pos): (r.run, r.pos_in_key) for r in want.collect()}
