@@ -31,9 +31,12 @@ def parse_money(text: Column, strict: bool = True) -> Column:
     """Rendered money text back to an exact two-place decimal.
 
     Commas are removed; NULL and blank text give NULL. Any other text that is
-    not a number fails the job when ``strict`` (ANSI cast), else gives NULL.
+    not a number fails the job when ``strict`` (whatever the session's ANSI
+    setting), else gives NULL.
     """
-    digits = F.regexp_replace(text, ",", "")
-    number = digits.cast(MONEY_2DP) if strict else digits.try_cast(MONEY_2DP)
-    return F.when(text.isNull() | (F.trim(text) == F.lit("")), F.lit(None).cast(MONEY_2DP)) \
-        .otherwise(number)
+    blank = text.isNull() | (F.trim(text) == F.lit(""))
+    number = F.regexp_replace(text, ",", "").try_cast(MONEY_2DP)
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a money amount: "), text))
+        number = F.when(number.isNull(), bad.cast(MONEY_2DP)).otherwise(number)
+    return F.when(blank, F.lit(None).cast(MONEY_2DP)).otherwise(number)
