@@ -243,14 +243,20 @@ def backfill(spark: SparkSession, src: Sources, state_root: str, out_root: str,
         if seed_day is not None:
             seed_at = as_datetime(seed_day)
             store.commit(default_run_id(seed_at), seed_at, day_report(seed_day))
+        # The baseline of each day is the version committed just before it;
+        # after the first day it is the one this loop committed last.
+        found = store.latest(before=as_datetime(start))
+        previous = found[0] if found else None
         day = start
         while day <= last_day:
             as_of = as_datetime(day)
             current = day_report(day)
-            new = new_rows(current, store.read_latest(before=as_of))
+            baseline = store.read(previous) if previous is not None else None
+            new = new_rows(current, baseline)
             new.select(*REPORT_COLUMNS).fillna("").write.mode("overwrite").parquet(
                 os.path.join(out_root, f"run_date={day.isoformat()}"))
-            store.commit(default_run_id(as_of), as_of, current)
+            previous = default_run_id(as_of)
+            store.commit(previous, as_of, current)
             day += dt.timedelta(days=1)
     found = spark.read.schema(BACKFILL_SCHEMA).parquet(out_root)
     return found.where(F.col("run_date").between(F.lit(first_day), F.lit(last_day))).select(
