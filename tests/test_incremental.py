@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import as_multiset, duck_for
 from gavel.operators.diff import new_rows
