@@ -17,7 +17,8 @@ _SHAPE = (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 DATE_LAYOUTS = ("d/M/yyyy", "d MMM yyyy", "d MMMM yyyy", "yyyy-MM-dd")
 
 
-def parse_uk_date(text: Column) -> Column:
+def parse_uk_date(text: Column, layouts: tuple[str, ...] = DATE_LAYOUTS,
+                  strict: bool = False) -> Column:
     """Read day-first date text as a date; NULL when it cannot be read.
 
     Accepts d/M/yyyy, d MMM yyyy and d MMMM yyyy (English month names, any
@@ -25,10 +26,17 @@ def parse_uk_date(text: Column) -> Column:
     trimming spaces. Impossible dates, two-digit years and other text give
     NULL. The shape is checked once by pattern (so a two-digit year is never
     read as year 26); Spark's date parser then reads the matching layout.
+    ``layouts`` narrows the accepted layouts; with ``strict``, text that is
+    not blank but cannot be read fails the job instead of giving NULL.
     """
     base = F.regexp_replace(F.trim(text), _TIME_SUFFIX, "")
-    parsed = F.coalesce(*[F.try_to_date(base, layout) for layout in DATE_LAYOUTS])
-    return F.when(base.rlike(_SHAPE), parsed)
+    parsed = F.coalesce(*[F.try_to_date(base, layout) for layout in layouts])
+    result = F.when(base.rlike(_SHAPE), parsed)
+    if strict:
+        unreadable = result.isNull() & text.isNotNull() & (F.trim(text) != F.lit(""))
+        fail = F.raise_error(F.concat(F.lit("unreadable statement date: "), text)).cast("date")
+        result = F.when(unreadable, fail).otherwise(result)
+    return result
 
 
 def format_day(date: Column) -> Column:

@@ -128,3 +128,14 @@ def test_method_bucket(spark):
     got = [r[0] for r in df.select(method_bucket(F.col("v"))).collect()]
     assert got == ["other", "other", "other", "cheque", "cheque", "other", "contra", "contra",
                    "other", "none"]
+
+
+def test_parse_uk_date_strict_and_layouts(spark):
+    df = one_column(spark, ["03/06/2026", "  ", None])
+    assert [r[0] for r in df.select(parse_uk_date(F.col("v"), strict=True)).collect()] == \
+        [dt.date(2026, 6, 3), None, None]
+    with pytest.raises(Exception):
+        one_column(spark, ["31/02/2026"]).select(parse_uk_date(F.col("v"), strict=True)).collect()
+    iso_only = one_column(spark, ["2026-06-03", "03/06/2026"]).select(
+        parse_uk_date(F.col("v"), layouts=("yyyy-MM-dd",))).collect()
+    assert [r[0] for r in iso_only] == [dt.date(2026, 6, 3), None]
