@@ -23,7 +23,7 @@ from gavel.operators.lots import (
 from gavel.operators.ordering import number_rows, report_order_columns
 from gavel.operators.payments import bank_paid_only, payment_totals
 from gavel.plans import report as R
-from gavel.sources.tables import load_sources, read_table
+from gavel.sources.tables import Sources, load_sources, read_table
 
 # The report date the jobs run at by default: a run on 2026-07-01 sees all data.
 REPORT_AS_OF = dt.datetime(2026, 7, 1)
@@ -247,10 +247,14 @@ WHERE s.total > 0
 """
 
 
-def run_report_sql(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF,
-                   cutoff: dt.date | None = None) -> DataFrame:
-    """The report from SQL text with ``as_of`` and ``cutoff`` bound as parameters."""
-    src = load_sources(spark, source_dir)
+def report_from_sql(spark: SparkSession, src: Sources, as_of: dt.datetime | str,
+                    cutoff: dt.date) -> DataFrame:
+    """The report from SQL text, with ``as_of`` and ``cutoff`` bound as parameters.
+
+    The values travel as bound literals, never spliced into the text: a value
+    holding quote characters stays data (and fails its cast to a timestamp).
+    """
+    as_of_text = as_of.strftime("%Y-%m-%d %H:%M:%S") if isinstance(as_of, dt.datetime) else as_of
     statements = src.statements.select(
         "*", parse_uk_date(F.col("statement_date")).alias("parsed_date"),
         single_line(F.col("notes")).alias("single_line_notes"))
@@ -258,14 +262,20 @@ def run_report_sql(spark: SparkSession, source_dir: str, as_of: dt.datetime = RE
         "client_ref", "account_name",
         display_name(F.col("company_name"), F.col("title"), F.col("first_name"),
                      F.col("surname")).alias("display_name"))
-    cutoff = cutoff or cutoff_date(as_of, R.LOOKBACK_DAYS)
     return spark.sql(
         PAID_STATEMENTS_SPARK_SQL,
-        args={"as_of": as_of.strftime("%Y-%m-%d %H:%M:%S"), "cutoff": cutoff},
+        args={"as_of": as_of_text, "cutoff": cutoff},
         payments=src.payments, lines=src.lines, statements=statements, lots=src.lots,
         vat_rates=src.vat_rates, sales=src.sales, clients=clients)
 
 
+def run_report_sql(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_AS_OF,
+                   cutoff: dt.date | None = None) -> DataFrame:
+    """The report at ``as_of`` from parameterised SQL text over the source tables."""
+    return report_from_sql(spark, load_sources(spark, source_dir), as_of,
+                           cutoff or cutoff_date(as_of, R.LOOKBACK_DAYS))
+
+
 # --- reference SQL (DuckDB) for the jobs above, used by tests ----------------------
 
 def _reference_sql() -> dict[str, str]:

@@ -115,3 +115,22 @@ def test_unknown_type_is_kept_but_not_routed(spark):
     got = {r.route: (r.recipients, r.routed, r.new_rows) for r in dispatch_manifest(new, routes).collect()}
     assert got == {"ZZ": (None, False, 1), "CV": ("cv@example.com", True, 2),
                    "PL": ("", True, 1), "master": ("all@example.com", True, 4)}
+
+
+def test_sql_report_binds_values_as_data(spark, sf0001):
+    import pytest
+
+    from gavel.functions.dates import cutoff_date
+    from gavel.plans.report import paid_statements
+    from gavel.plans.report_jobs import report_from_sql
+    from gavel.sources.tables import load_sources
+    from conftest import as_multiset
+
+    src = load_sources(spark, sf0001)
+    june = dt.datetime(2026, 6, 1)
+    got = report_from_sql(spark, src, june, cutoff_date(june)).collect()
+    assert as_multiset(got) == as_multiset(paid_statements(src, june).collect())
+    # A made-up hostile value: quotes must stay inside the bound string.
+    hostile = "2026-07-01 00:00:00' OR '1'='1"
+    with pytest.raises(Exception):
+        report_from_sql(spark, src, hostile, cutoff_date(june)).collect()
