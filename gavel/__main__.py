@@ -2,6 +2,7 @@
 
   python -m gavel list
   python -m gavel run JOB --source DIR [--out PATH] [--show N]
+  python -m gavel explain JOB --source DIR
   python -m gavel daily --source DIR --state DIR --out DIR --as-of YYYY-MM-DD [--run-id ID]
 """
 
@@ -26,6 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--source", required=True, help="folder of the source Parquet tables")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    explain = sub.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("--source", required=True, help="folder of the source Parquet tables")
     daily = sub.add_parser("daily", help="run the daily report and advance the baseline")
     daily.add_argument("--source", required=True)
     daily.add_argument("--state", required=True, help="folder of the versioned baselines")
@@ -38,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session("gavel")
+    if args.command == "explain":
+        JOBS[args.job](spark, args.source).explain("formatted")
+        return 0
     if args.command == "run":
         result = JOBS[args.job](spark, args.source)
         if args.out:
