@@ -182,3 +182,52 @@ def test_backfill_resumes_and_matches_brute_force(spark, odd):
             want.append((day,) + tuple("" if v is None else v for v in r))
         day += dt.timedelta(days=1)
     assert as_multiset(got) == as_multiset(want)
+
+
+def _plain(value):
+    from decimal import ROUND_HALF_UP, Decimal
+    if value is None:
+        return None
+    return str(Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_subtotal_layout_matches_a_plain_python_layout(spark, sf0001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+
+    new = inc.scenario_new_rows(spark, load_sources(spark, sf0001)).collect()
+    by_type = collections.defaultdict(list)
+    for r in new:
+        by_type[r.sale_no[:2]].append(r)
+    money = ["amount", "left_to_pay", "net_total", "bank_transfer"]
+    want = []
+    for sale_type, rows in by_type.items():
+        rows.sort(key=lambda r: (r.t_sale_date is not None, r.t_sale_date or dt.datetime.min,
+                                 r.sale_no, r.t_statement_no, r.t_payment_date))
+        runs, current = [], None
+        for r in rows:
+            if current is None or r.sale_no != current[0].sale_no:
+                current = []
+                runs.append(current)
+            current.append(r)
+        line = 0
+        for i, run in enumerate(runs):
+            for r in run:
+                line += 1
+                cells = [r[c] for c in REPORT_COLUMNS]
+                for c in money:
+                    cells[REPORT_COLUMNS.index(c)] = _plain(r[f"t_{c}"])
+                want.append((sale_type, line, 0, *cells))
+            line += 1
+            cells = [""] * len(REPORT_COLUMNS)
+            cells[0] = "Subtotal:"
+            for c in money:
+                values = [Decimal(r[f"t_{c}"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                          for r in run if r[f"t_{c}"] is not None]
+                cells[REPORT_COLUMNS.index(c)] = str(sum(values)) if values else ""
+            want.append((sale_type, line, 1, *cells))
+            if i < len(runs) - 1:
+                line += 1
+                want.append((sale_type, line, 2, *(["-"] * len(REPORT_COLUMNS))))
+    got = [tuple(r) for r in inc.subtotal_layout(spark, sf0001).collect()]
+    assert sorted(got, key=lambda t: (t[0], t[1])) == sorted(want, key=lambda t: (t[0], t[1]))
