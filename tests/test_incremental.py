@@ -194,7 +194,6 @@ def _plain(value):
 def test_subtotal_layout_matches_a_plain_python_layout(spark, sf0001):
     from decimal import ROUND_HALF_UP, Decimal
 
-
     new = inc.scenario_new_rows(spark, load_sources(spark, sf0001)).collect()
     by_type = collections.defaultdict(list)
     for r in new:
