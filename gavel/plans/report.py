@@ -149,10 +149,6 @@ def render_report(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return report.select(*carried, *text)
 
 
-def rendered_columns() -> list[str]:
-    return list(REPORT_COLUMNS)
-
-
 def paid_statements_sql(as_of: str = "2026-07-01 00:00:00", days: int = LOOKBACK_DAYS,
                         entered_before: str | None = None) -> str:
     """Reference SQL (DuckDB) for the typed report, used by tests."""
