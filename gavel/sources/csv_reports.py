@@ -62,11 +62,17 @@ def write_lines(lines: DataFrame, path: str, group: str | None = None,
 
     With ``group``, one file per group under ``<path>/<group>=<value>/``;
     all of a group's lines go to one task, as one file must. Without it the
-    lines go to one file, or with ``single_file=False`` to ordered part
-    files (part names follow line order) for reports too large for one task.
+    lines go to one file. With ``single_file=False`` lines are range
+    partitioned instead, so a large report (or group) is written by many
+    tasks as ordered part files whose names follow line order.
     """
     if group:
-        out = lines.repartition(F.col(group)).sortWithinPartitions(group, "line_no")
+        if single_file:
+            out = lines.repartition(F.col(group))
+        else:
+            n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            out = lines.repartitionByRange(n, group, "line_no")
+        out = out.sortWithinPartitions(group, "line_no")
         out.select("text", group).write.mode("overwrite").option("lineSep", CRLF) \
             .partitionBy(group).text(path)
         return
@@ -120,7 +126,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV snapshot into the 13 report text columns; empty fields become ''.
 
     The header must be exactly the 13 display names in order, else the read
-    fails. Quoted fields lose their quotes and doubled quotes become one.
+    fails; every file of the snapshot must start with it, as a single-file
+    snapshot does. Quoted fields lose their quotes and doubled quotes become
+    one.
     """
     header = spark.read.option("lineSep", CRLF).text(path).select(
         F.input_file_name().alias("f"), F.input_file_block_start().alias("b"), "value")

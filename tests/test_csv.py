@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gavel.sources.csv_reports import (
@@ -92,3 +93,23 @@ def test_grouped_files_get_their_own_header(spark):
     assert [(r.sale_type, r.line_no, r.text.split(",")[0]) for r in got] == [
         ("CV", 1, "Sale Number"), ("CV", 2, "a"), ("CV", 3, "b"),
         ("PM", 1, "Sale Number"), ("PM", 2, "c")]
+
+
+def test_grouped_parts_keep_line_order(spark):
+    rows = spark.range(0, 600).select(
+        F.when(F.col("id") % 5 == 0, "PM").otherwise("WS").alias("sale_type"),
+        (F.col("id") + 1).alias("line_no"),
+        F.format_string("L%04d", F.col("id")).alias("sale_no"))
+    for c in REPORT_COLUMNS[1:]:
+        rows = rows.withColumn(c, F.lit(None).cast("string"))
+    numbered = rows.withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("sale_type").orderBy("line_no")))
+    folder = os.path.join(tempfile.mkdtemp(prefix="gavel-csv-parts-"), "types")
+    write_lines(as_lines(numbered, group="sale_type"), folder, group="sale_type", single_file=False)
+    parts = [f for f in os.listdir(os.path.join(folder, "sale_type=WS")) if f.startswith("part-")]
+    assert len(parts) > 1
+    got = read_lines(spark, folder, group="sale_type").orderBy("sale_type", "line_no").collect()
+    for t in ("PM", "WS"):
+        texts = [r.text.split(",")[0] for r in got if r.sale_type == t]
+        assert texts[0] == "Sale Number"
+        assert texts[1:] == sorted(texts[1:]) and len(texts) == (121 if t == "PM" else 481)
