@@ -129,3 +129,24 @@ def test_change_stream_ignores_a_late_older_change(spark, sf0001):
     everything = spark.createDataFrame(newer + older, STATEMENT_CHANGES)
     assert as_multiset(current_statements(table).collect()) == \
         as_multiset(upsert_statements(statements, everything).collect())
+
+
+def test_live_report_drops_a_group_that_nets_to_zero(spark):
+    import golden as G
+
+    folder = G.write_tables(spark, tempfile.mkdtemp(prefix="gavel-live-golden-"))
+    src = load_sources(spark, folder)
+    inbox = tempfile.mkdtemp(prefix="gavel-inbox-")
+    work = tempfile.mkdtemp(prefix="gavel-live-zero-")
+    day = dt.datetime(2025, 6, 5)
+    # Made-up payments: a transfer, then its reversal in a later batch.
+    batches = [[(100, day, "bacs", Decimal("1000"), day)],
+               [(100, day, "bacs", Decimal("-1000"), day + dt.timedelta(days=1))]]
+    seen = []
+    for i, rows in enumerate(batches):
+        land(spark.createDataFrame(rows, STATEMENT_PAYMENTS), inbox, f"batch{i}")
+        stream = P.payment_stream(spark, inbox + "/*", max_files_per_trigger=1)
+        start_streaming_report(src, stream, G.AS_OF, work, work + "/ck").awaitTermination()
+        report = read_streaming_report(spark, src, G.AS_OF, work)
+        seen.append(sorted(r.statement_no for r in report.collect()))
+    assert seen == [[100], []]
