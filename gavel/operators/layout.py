@@ -27,6 +27,8 @@ from gavel.sources.schemas import MONEY_2DP, MONEY_COLUMNS, REPORT_COLUMNS
 # Typed columns the layout needs next to the rendered text.
 TYPED_FOR_LAYOUT = ["sale_date", "statement_no", "payment_date", *MONEY_COLUMNS]
 
+# Row kinds of an attachment, and the cell texts of subtotal, spacer and
+# separator rows.
 ROW_DETAIL, ROW_SUBTOTAL, ROW_SPACER, ROW_SEPARATOR = 0, 1, 2, 3
 SUBTOTAL_LABEL = "Subtotal:"
 SPACER_CELL = "-"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The route of the all-types report, and the texts of each delivery: subject
+# (per sale type and for the master), message body and attachment file name.
 MASTER_ROUTE = "master"
 TYPE_SUBJECT = "{route} Payments Raised Yesterday"
 MASTER_SUBJECT = "All Payments Raised Yesterday"

@@ -28,6 +28,7 @@ from gavel.sources.tables import Sources
 # Sale numbers reported whatever their sale date: a legacy sale with no date
 # and one dated far in the future.
 EXEMPT_SALES = ("TO010100", "PM281299")
+# Statements dated this many days or more before the report date drop out.
 LOOKBACK_DAYS = 180
 
 
