@@ -72,9 +72,6 @@ def sale_keys(new: DataFrame) -> DataFrame:
     return keys.withColumn("key_offset", rows_before + 2 * (F.col("run_id") - 1)).drop("_starts")
 
 
-DETAIL_ORDER = ["sale_type", "t_sale_date", "sale_no", "t_statement_no", "t_payment_date"]
-
-
 def number_details(new: DataFrame) -> DataFrame:
     """New rows numbered ``_g`` 1..n by type, then report order; pinned by the numbering."""
     order = [F.col("sale_type"), F.col("t_sale_date").asc_nulls_first(), F.col("sale_no"),
