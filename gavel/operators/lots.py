@@ -12,11 +12,6 @@ from gavel.sources.schemas import MONEY_SUM
 # A line's hammer price must exceed this to count as a sale of its lot.
 MIN_SOLD_HAMMER = Decimal("0.005")
 
-LOT_TOTAL_COLUMNS = [
-    "goods", "goods_vat", "hammer_liable", "hammer_not_liable",
-    "commission_sep", "commission_vat_sep", "commission_incl", "commission_vat_incl",
-]
-
 
 def lines_with_sale(lines: DataFrame, statements: DataFrame) -> DataFrame:
     """Each statement line with the sale_id of its statement (NULL if none)."""

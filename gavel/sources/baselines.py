@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.sources.schemas import REPORT_COLUMNS
+from gavel.sources.schemas import RENDERED_REPORT, REPORT_COLUMNS
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -55,7 +55,8 @@ class BaselineStore:
         return (row["run_id"], row["as_of"]) if row else None
 
     def read(self, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path(run_id)).select(*REPORT_COLUMNS)
+        """The rendered report committed as version ``run_id``."""
+        return self.spark.read.schema(RENDERED_REPORT).parquet(self.snapshot_path(run_id))
 
     def read_latest(self, before: dt.datetime | None = None) -> DataFrame | None:
         found = self.latest(before)
