@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.llm.exact_copies import exact_copies
 from gavel.llm.sharding import shard_documents
 from gavel.llm.storage import read_documents
 
@@ -13,3 +14,8 @@ SHARDS = 24
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread all documents over 24 equal shards by their doc_id."""
     return shard_documents(read_documents(spark, source_dir), [1.0] * SHARDS)
+
+
+def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the documents whose texts are equal but for the case of A-Z."""
+    return exact_copies(read_documents(spark, source_dir))
