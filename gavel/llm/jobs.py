@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.llm.exact_copies import exact_copies
+from gavel.llm.packing import pack_documents
 from gavel.llm.sharding import shard_documents
 from gavel.llm.storage import read_documents
 
 SHARDS = 24
 
 
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread all documents over 24 equal shards by their doc_id."""
     return shard_documents(read_documents(spark, source_dir), [1.0] * SHARDS)
@@ -19,3 +27,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the documents whose texts are equal but for the case of A-Z."""
     return exact_copies(read_documents(spark, source_dir))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokenise all documents and pack them into sequences of at most 1,024 tokens."""
+    return pack_documents(read_documents(spark, source_dir), tokenizer_file())
