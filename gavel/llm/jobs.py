@@ -10,6 +10,7 @@ from gavel.llm.exact_copies import exact_copies
 from gavel.llm.packing import pack_documents
 from gavel.llm.sharding import shard_documents
 from gavel.llm.storage import read_documents
+from gavel.llm.toxicity import held_out, score_toxicity, train_toxicity
 
 SHARDS = 24
 
@@ -32,3 +33,11 @@ def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenise all documents and pack them into sequences of at most 1,024 tokens."""
     return pack_documents(read_documents(spark, source_dir), tokenizer_file())
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model that never saw a fifth of the labels."""
+    docs = read_documents(spark, source_dir)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out())
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
