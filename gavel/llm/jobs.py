@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.llm.exact_copies import exact_copies
 from gavel.llm.packing import pack_documents
+from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import shard_documents
 from gavel.llm.storage import read_documents
 from gavel.llm.toxicity import held_out, score_toxicity, train_toxicity
@@ -41,3 +42,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out())
     scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the quality of all documents from their texts and their metadata."""
+    docs = read_documents(spark, source_dir)
+    return score_quality(docs, train_quality(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
