@@ -9,8 +9,9 @@ calibrated model turns a document's window savings into a score.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,30 +36,41 @@ def _words(text: str | None) -> list[bytes]:
     return [b" " + w for w in (text or "").lower().encode().split()]
 
 
-def _beginnings(text: str | None, known: set[bytes] | None = None) -> set[tuple[bytes, int]]:
-    """Word beginnings of 4 to 11 bytes, each with the word before it, so copies of a text count once."""
-    found, before = set(), 0
-    for word in _words(text):
-        for n in range(5, min(len(word), 12) + 1):
-            if known is None or word[:n] in known:
-                found.add((word[:n], before))
-        before = zlib.crc32(word)
-    return found
+def _word_counts(texts: list[str | None]) -> dict[bytes, int]:
+    """After how many different words each word comes, so that copies of a text count once."""
+    numbers: dict[bytes, int] = {}
+    pairs = array("Q")
+    for text in texts:
+        before = 0
+        for word in _words(text):
+            pairs.append(numbers.setdefault(word, len(numbers)) << 32 | before)
+            before = zlib.crc32(word)
+    counts = np.bincount((np.unique(np.array(pairs, np.uint64)) >> np.uint64(32)).astype(np.int64))
+    return dict(zip(numbers, counts.tolist(), strict=True))
+
+
+def _beginning_counts(words: dict[bytes, int], length: int, known: Callable[[bytes], bool] | None = None) -> Counter:
+    counts: Counter = Counter()
+    for word, n in words.items():
+        if len(word) >= length and (known is None or known(word[:length])):
+            counts[word[:length]] += n
+    return counts
 
 
 def toxic_markers(toxic: list[str | None], ordinary: list[str | None]) -> list[bytes]:
-    """Word beginnings over ten times as common in toxic texts, the most telling first."""
-    pairs = set().union(*map(_beginnings, toxic)) if toxic else set()
-    seen = Counter(w for w, _ in pairs)
+    """Word beginnings of 4 to 11 bytes over ten times as common in toxic texts, the most telling first."""
     least = max(5, len(toxic) / 100)
-    seen = {w: n for w, n in seen.items() if n >= least}
-    known = set(seen)
-    usual = Counter(w for w, _ in set().union(*(_beginnings(t, known) for t in ordinary))) if ordinary else Counter()
+    toxic_words, ordinary_words = _word_counts(toxic), _word_counts(ordinary)
+    seen: dict[bytes, int] = {}
     ranked = []
-    for word, n in seen.items():
-        ratio = n / len(toxic) / ((usual[word] + 0.5) / max(1, len(ordinary)))
-        if ratio > 10:
-            ranked.append((-n * np.log(ratio), word))
+    for length in range(5, 13):
+        often = {w: n for w, n in _beginning_counts(toxic_words, length).items() if n >= least}
+        usual = _beginning_counts(ordinary_words, length, often.__contains__)
+        seen |= often
+        for word, n in often.items():
+            ratio = n / len(toxic) / ((usual[word] + 0.5) / max(1, len(ordinary)))
+            if ratio > 10:
+                ranked.append((-n * np.log(ratio), word))
     chosen: list[bytes] = []
     for _, word in sorted(ranked):
         if not any(word.startswith(w) or w.startswith(word) for w in chosen):
@@ -71,7 +83,7 @@ class CompressionScorer:
     """Compares how well the two dictionaries compress each window of a text."""
 
     def __init__(self, markers: list[bytes], ordinary: list[str | None]) -> None:
-        common = b"".join(b"".join(_words(t))[:256] for t in ordinary[:4])
+        common = b"".join(b"".join(_words(t))[:256] for t in ordinary[:32])
         toxic = b"".join(reversed(markers)) * 2
         filler = (bytes(range(1, 8)) * (len(toxic) // 7 + 1))[:len(toxic)]
         self.dictionaries = [common + part + _ANCHOR for part in (filler, toxic)]

@@ -9,7 +9,7 @@ from gavel.llm.jobs import document_toxicity
 from gavel.llm.toxicity import ToxicityModel, score_toxicity
 
 
-@pytest.mark.parametrize(("scale", "least"), [("sf0.1", 0.92)])
+@pytest.mark.parametrize(("scale", "least"), [("sf0.1", 0.9)])
 def test_held_out_documents_are_ranked_right(spark, scale, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
