@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.llm.exact_copies import exact_copies
+from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
 from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import shard_documents
@@ -48,3 +49,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the quality of all documents from their texts and their metadata."""
     docs = read_documents(spark, source_dir)
     return score_quality(docs, train_quality(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
+
+
+def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their three-word shingles."""
+    return near_copies(read_documents(spark, source_dir), size=3, percent=85)
