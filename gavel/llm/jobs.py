@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.llm.contamination import find_leaks
 from gavel.llm.exact_copies import exact_copies
 from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
@@ -54,3 +55,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents that share at least 85 % of their three-word shingles."""
     return near_copies(read_documents(spark, source_dir), size=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the benchmark items that occur in documents."""
+    return find_leaks(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
