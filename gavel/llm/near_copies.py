@@ -25,6 +25,7 @@ HASHES = 96
 TREES = 12
 LEVELS = 24
 NODE_ROWS = 1024
+_MAP_BITS = 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -38,7 +39,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: set size, two sums that identify the set, and its least values under HASHES hash functions."""
+    """Per document: set size, two sums that identify the set, and its least values under HASHES hash functions.
+
+    ``sketch`` has 32 bits of each least value, to choose paths by; ``marks``
+    has their last 8 bits, enough to estimate similarity.
+    """
     factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,13 +56,13 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
                         (values[None, :] * factors[i:i + 16, None]).min(1) for i in range(0, HASHES, 16)])
                     least = (least >> np.uint64(32)).astype("<u4").tobytes()
                 sums = [int(f(values).sum(dtype=np.uint64).astype(np.int64)) for f in (mix, lambda v: mix(v ^ factors[0]))]
-                rows.append((len(values), *sums, least))
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
+                rows.append((len(values), *sums, least, least[::4]))
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.binary()) for c in columns[3:])],
+                ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "marks"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
+        .mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, marks binary")
 
 
 def _paths(levels: range) -> Callable:
@@ -149,7 +154,7 @@ def candidate_groups(nodes: DataFrame, sketches: DataFrame, similarity: float) -
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_group(batches, "node"):
             nodes_, ids = table["node"].to_numpy(), table["doc_id"].to_numpy()
-            values = np.frombuffer(b"".join(table["sketch"].to_pylist()), "<u4").astype(np.uint8).reshape(-1, HASHES)
+            values = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, HASHES)
             past = np.searchsorted(nodes_, nodes_, side="right")
             left, right = [], []
             rows, apart = np.arange(len(ids)), 1
@@ -168,8 +173,8 @@ def candidate_groups(nodes: DataFrame, sketches: DataFrame, similarity: float) -
             np.add.at(part, label[inside], mix(ids[inside].astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part[label[inside]].astype(np.int64)), pa.array(ids[inside])], ["part", "doc_id"])
-    return nodes.join(sketches.select("doc_id", "sketch"), "doc_id").repartition("node") \
-        .sortWithinPartitions("node").select("node", "doc_id", "sketch") \
+    return nodes.join(sketches.select("doc_id", "marks"), "doc_id").repartition("node") \
+        .sortWithinPartitions("node").select("node", "doc_id", "marks") \
         .mapInArrow(compare, "part long, doc_id long").distinct()
 
 
@@ -190,6 +195,27 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most documents whose doc_id is not in ``ids``, before their texts are shuffled.
+
+    A bit map of fixed size (8 MB) marks the hashes of the listed ids. With
+    very many ids it lets more rows through, but never loses a listed one.
+    """
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _MAP_BITS)
+    words = ids.groupBy(F.shiftright(cell, 6).alias("word")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))).alias("bits")).toArrow()
+    table = np.zeros(1 << (_MAP_BITS - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    marks = docs.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            listed = (marks.value[cells >> 6] >> (cells & 63)) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(listed))
+    return docs.select("doc_id", "text", cell.alias("cell")).mapInArrow(pick, "doc_id long, text string")
+
+
 def confirmed_links(parts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect what full sets of at least ``percent`` similarity link within each part."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +233,8 @@ def confirmed_links(parts: DataFrame, docs: DataFrame, size: int, percent: int)
                 edges.append(np.stack([ids[a:b], ids[a:b][label]])[:, label != np.arange(b - a)])
             pairs = np.concatenate(edges, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-    return parts.join(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id") \
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return parts.join(only_listed(texts, parts), "doc_id") \
         .repartition("part").sortWithinPartitions("part").select("part", "doc_id", "text") \
         .mapInArrow(confirm, "a long, b long")
 
@@ -228,7 +255,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     sketches = stored(sketch_documents(docs, size), "sketches")
     texts = stored(sketches.filter("n_shingles > 0").groupBy("set_a", "set_b")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks"))
                    .filter("doc_id is not null"), "distinct-sets")
     parts = stored(candidate_groups(stored(small_nodes(texts), "small-nodes"), texts, percent / 100), "candidates")
     groups = connected_components(confirmed_links(parts, docs, size, percent))
