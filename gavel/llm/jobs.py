@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.llm.contamination import find_leaks
 from gavel.llm.exact_copies import exact_copies
+from gavel.llm.line_chunks import remove_repeated_chunks
 from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
 from gavel.llm.quality import score_quality, train_quality
@@ -60,3 +61,8 @@ def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the benchmark items that occur in documents."""
     return find_leaks(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove line sequences from all documents that occur elsewhere in the table."""
+    return remove_repeated_chunks(read_documents(spark, source_dir))
