@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.llm.chat_roles import repair_conversations
 from gavel.llm.contamination import find_leaks
 from gavel.llm.exact_copies import exact_copies
 from gavel.llm.line_chunks import remove_repeated_chunks
 from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
+from gavel.llm.page_text import extract_pages
 from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import shard_documents
 from gavel.llm.storage import read_documents
@@ -66,3 +68,13 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove line sequences from all documents that occur elsewhere in the table."""
     return remove_repeated_chunks(read_documents(spark, source_dir))
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the roles of all conversations at the least cost and render them as chat text."""
+    return repair_conversations(spark.read.parquet(f"{source_dir}/conversations.parquet"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return extract_pages(spark.read.parquet(f"{source_dir}/pages.parquet"))

@@ -137,3 +137,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))],
                 ["doc_id", "quality_score", "good"])
     return _inputs(docs).mapInArrow(score, "doc_id long, quality_score double, good int")
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Keep the rows of ``docs``, with all their columns, whose quality score is 0.5 or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(_views(batch)) >= 0.5))
+    return docs.mapInArrow(keep, docs.schema)
