@@ -50,16 +50,18 @@ def format_payment_date(ts: Column) -> Column:
     Month abbreviation, day padded with a space to two characters, year,
     then the 12-hour clock hour padded with a space, minutes and AM/PM.
     """
-    day = F.lpad(F.dayofmonth(ts).cast("string"), 2, " ")
-    hour = F.lpad(F.date_format(ts, "h"), 2, " ")
-    return F.concat(F.date_format(ts, "MMM"), F.lit(" "), day, F.lit(" "),
-                    F.date_format(ts, "yyyy"), F.lit(" "), hour, F.lit(":"),
-                    F.date_format(ts, "mm"), F.date_format(ts, "a"))
+    # The fields of the zone-free value: a clock change in the session's zone must not move them.
+    local = ts.cast("timestamp_ntz")
+    date, hour = F.to_date(local), F.hour(local)
+    return F.concat(F.date_format(date, "MMM"), F.lit(" "), F.lpad(F.dayofmonth(date).cast("string"), 2, " "),
+                    F.lit(" "), F.date_format(date, "yyyy"), F.lit(" "),
+                    F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, " "), F.lit(":"),
+                    F.lpad(F.minute(local).cast("string"), 2, "0"), F.when(hour < 12, "AM").otherwise("PM"))
 
 
 def format_timestamp(ts: Column) -> Column:
     """A date-time as yyyy-MM-dd HH:mm:ss."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def timestamp_literal(value: dt.datetime | dt.date | str) -> Column:

@@ -74,11 +74,11 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
 
 def unknown_vendor_statements(statements: DataFrame, clients: DataFrame) -> DataFrame:
     """Vendors referenced by statements but missing from the client records."""
-    unknown = statements.join(clients.select(F.col("client_ref").alias("vendor_ref")),
-                              "vendor_ref", "left_anti")
-    return unknown.groupBy("vendor_ref").agg(
+    # Summed first: a vendor with many statements then is one row in the join.
+    sums = statements.groupBy("vendor_ref").agg(
         _count("statements"), _money_sum("total", "total"),
         _money_sum("left_to_pay", "left_to_pay"))
+    return sums.join(clients.select(F.col("client_ref").alias("vendor_ref")), "vendor_ref", "left_anti")
 
 
 def statement_date_form(text: Column) -> Column:

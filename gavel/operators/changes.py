@@ -29,7 +29,8 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per statement, the latest change (changed_at, then change_id), as a versioned state row."""
     image = [c for c in STATEMENT_COLUMNS if c != "statement_no"]
-    best = distinct_changes(changes).groupBy("statement_no").agg(
+    # Copies of a change can't alter the maximum, so they needn't be removed first.
+    best = changes.groupBy("statement_no").agg(
         F.max(F.struct("changed_at", "change_id", "op", *image)).alias("w"))
     return best.select(
         "statement_no", *[F.col(f"w.{c}").alias(c) for c in image],

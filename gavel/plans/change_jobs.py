@@ -19,9 +19,8 @@ STATE_MOMENT = dt.datetime(2026, 6, 15)
 
 
 def merge_into_table(table: VersionedTable, changes: DataFrame, tag: str) -> None:
-    """Merge a batch of changes into the statements table, once per tag."""
-    if not table.has_tag(tag):
-        table.write(C.apply_changes(table.read(), changes), tag)
+    """Merge a batch of changes into the statements table; changes already in it are ignored."""
+    table.write(C.apply_changes(table.read(), changes), tag)
 
 
 def statements_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,14 +90,15 @@ def seed_baseline(spark: SparkSession, src: Sources, store: BaselineStore, as_of
 def run_report(spark: SparkSession, src: Sources, routes: DataFrame, state_root: str,
                out_root: str, as_of, run_id: str | None = None,
                entered_before: dt.datetime | None = None, days: int = LOOKBACK_DAYS,
-               after_step: Callable[[str], None] | None = None) -> DataFrame:
+               after_step: Callable[[str], None] | None = None, single_file: bool = True) -> DataFrame:
     """Run the daily report at ``as_of`` and return its manifest, read back from storage.
 
     Writes, under ``<out_root>/run_id=<id>/``: one CSV per sale type with
     new rows (``type_reports/sale_type=<type>/``), the master CSV
     (``master_report/``) and the manifest table (``manifest/``); then
     commits the rendered report as the next baseline in ``state_root``.
-    ``after_step`` is called with each finished step's name.
+    ``after_step`` is called with each finished step's name. With
+    ``single_file=False`` large reports are written as ordered part files.
     """
     as_of = as_datetime(as_of)
     run_id = run_id or default_run_id(as_of)
@@ -105,7 +106,7 @@ def run_report(spark: SparkSession, src: Sources, routes: DataFrame, state_root:
     store = BaselineStore(spark, state_root)
     rendered, new = new_rows_for_run(spark, src, store, as_of, entered_before, days)
     layout = build_layout(new)
-    publish(layout, routes, paths, after_step)
+    publish(layout, routes, paths, after_step, single_file)
     store.commit(run_id, as_of, rendered)
     if after_step:
         after_step("baseline")
@@ -113,14 +114,14 @@ def run_report(spark: SparkSession, src: Sources, routes: DataFrame, state_root:
 
 
 def publish(layout: Layout, routes: DataFrame, paths: RunPaths,
-            after_step: Callable[[str], None] | None = None) -> None:
+            after_step: Callable[[str], None] | None = None, single_file: bool = True) -> None:
     """Write the type reports, the master report and the manifest of one run."""
     layout = pinned(layout)
     write_lines(as_lines(layout.type_layout, group="sale_type"), paths.type_reports,
-                group="sale_type")
+                group="sale_type", single_file=single_file)
     if after_step:
         after_step("type_reports")
-    write_lines(as_lines(layout.master_layout), paths.master_report)
+    write_lines(as_lines(layout.master_layout), paths.master_report, single_file=single_file)
     if after_step:
         after_step("master_report")
     dispatch_manifest(layout.new, routes).coalesce(1).write.mode("overwrite").parquet(paths.manifest)

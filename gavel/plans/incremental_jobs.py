@@ -27,8 +27,9 @@ from gavel.plans.report import paid_statements_by_day, render_report
 from gavel.session import checkpoint_root, scratch_dir
 from gavel.sources.baselines import BaselineStore
 from gavel.sources.csv_reports import as_lines, read_lines, read_snapshot, write_lines
-from gavel.sources.schemas import REPORT_COLUMNS
+from gavel.sources.schemas import RENDERED_REPORT, REPORT_COLUMNS
 from gavel.sources.tables import Sources, load_sources, read_table
+from gavel.sources.versioned import read_if_present
 
 REPORT_AS_OF = dt.datetime(2026, 7, 1)
 BASELINE_AS_OF = dt.datetime(2026, 6, 1)
@@ -216,48 +217,47 @@ def backfill(spark: SparkSession, src: Sources, state_root: str, out_root: str,
     """Replay the daily run for each day, committing each day's baseline before the next.
 
     Day D runs at D 00:00:00 with the payments recorded before it and diffs
-    against the previous day's committed report; the first day's baseline
-    is the report of the day before it. New rows go to
-    ``out_root/run_date=D/``. A rerun resumes after the last committed day.
+    against the previous day's committed report; the first day's baseline is
+    the report of the day before it, whatever older baselines the store holds.
+    New rows go to ``out_root/run_date=D/``. A rerun resumes after the last
+    day in sequence that has both its new rows and its baseline.
 
-    The reports of all remaining days are computed together in one plan
-    and pinned; the per-day steps are then only the diff and the commits.
+    The reports of all remaining days are computed together in one plan and
+    stored by day; the per-day steps are then only the diff and the commits.
     """
     store = BaselineStore(spark, state_root)
-    latest = store.latest()
-    seed_day = None
-    if latest is None:
-        seed_day = first_day - dt.timedelta(days=1)
-        start = first_day
-    else:
-        start = max(first_day, latest[1].date() + dt.timedelta(days=1))
+    committed = store.committed_days()
+
+    def folder(day: dt.date) -> str:
+        return os.path.join(out_root, f"run_date={day.isoformat()}")
+
+    seed_day = first_day - dt.timedelta(days=1)
+    previous, start = committed.get(as_datetime(seed_day)), first_day
+    while previous and start <= last_day and as_datetime(start) in committed \
+            and read_if_present(spark, folder(start), RENDERED_REPORT) is not None:
+        previous = committed[as_datetime(start)]
+        start += dt.timedelta(days=1)
     if start <= last_day:
-        checkpoint_root(spark)
-        report = paid_statements_by_day(src, seed_day or start, last_day)
-        rendered = render_report(report, keep=["run_date", *TYPED_FOR_LAYOUT]) \
-            .checkpoint(eager=True)
+        report = paid_statements_by_day(src, start if previous else seed_day, last_day)
+        rendered = render_report(report, keep=["run_date"]).select(*REPORT_COLUMNS, "t_run_date")
+        by_day = os.path.join(scratch_dir(spark, "reports-by-day"), "reports")
+        rendered.repartition("t_run_date", F.pmod(F.xxhash64("statement_no"), F.lit(8))) \
+            .write.partitionBy("t_run_date").parquet(by_day)
 
         def day_report(day: dt.date) -> DataFrame:
-            return rendered.where(F.col("t_run_date") == F.lit(day)).drop("t_run_date")
-
-        if seed_day is not None:
-            seed_at = as_datetime(seed_day)
-            store.commit(default_run_id(seed_at), seed_at, day_report(seed_day))
-        # The baseline of each day is the version committed just before it;
-        # after the first day it is the one this loop committed last.
-        found = store.latest(before=as_datetime(start))
-        previous = found[0] if found else None
-        day = start
-        while day <= last_day:
-            as_of = as_datetime(day)
+            path = os.path.join(by_day, f"t_run_date={day.isoformat()}")
+            found = read_if_present(spark, path, RENDERED_REPORT)
+            return spark.createDataFrame([], RENDERED_REPORT) if found is None else found
+
+        if not previous:
+            previous = default_run_id(as_datetime(seed_day))
+            store.commit(previous, as_datetime(seed_day), day_report(seed_day))
+        for day in (start + dt.timedelta(days=n) for n in range((last_day - start).days + 1)):
             current = day_report(day)
-            baseline = store.read(previous) if previous is not None else None
-            new = new_rows(current, baseline)
-            new.select(*REPORT_COLUMNS).fillna("").write.mode("overwrite").parquet(
-                os.path.join(out_root, f"run_date={day.isoformat()}"))
-            previous = default_run_id(as_of)
-            store.commit(previous, as_of, current)
-            day += dt.timedelta(days=1)
+            new_rows(current, store.read(previous)).select(*REPORT_COLUMNS) \
+                .write.mode("overwrite").parquet(folder(day))
+            previous = default_run_id(as_datetime(day))
+            store.commit(previous, as_datetime(day), current)
     found = spark.read.schema(BACKFILL_SCHEMA).parquet(out_root)
     return found.where(F.col("run_date").between(F.lit(first_day), F.lit(last_day))).select(
         "run_date", *REPORT_COLUMNS)

@@ -241,11 +241,13 @@ def paid_statements_by_day(src: Sources, first_day: dt.date, last_day: dt.date,
     keys = widest.select("statement_no")
     payments = src.payments.join(keys, "statement_no", "left_semi")
     counted_from = F.greatest(first, F.date_add(F.to_date("entered_at"), 1))
-    payments_by_day = payments.where(counted_from <= last).select(
-        "statement_no", "pay_date", "method", "amount",
-        F.explode(F.sequence(counted_from, last)).alias("run_date"))
-    totals = payments_by_day.groupBy("run_date", "statement_no", "pay_date").agg(
-        *bucket_sums(F.col("method"), F.col("amount")))
+    # Summed per first day that counts them, before they are copied to the later days.
+    first_days = payments.withColumn("counted_from", counted_from).where(F.col("counted_from") <= last) \
+        .groupBy("statement_no", "pay_date", "counted_from").agg(*bucket_sums(F.col("method"), F.col("amount")))
+    totals = first_days.select(
+        "statement_no", "pay_date", "other_total",
+        F.explode(F.sequence(F.col("counted_from"), last)).alias("run_date")) \
+        .groupBy("run_date", "statement_no", "pay_date").agg(F.sum("other_total").alias("other_total"))
     bank = totals.where(F.col("other_total") != F.lit(0)).select(
         "run_date", "statement_no", "pay_date", F.col("other_total").alias("bank_transfer"))
     rows = details_by_day.join(bank, ["run_date", "statement_no"])

@@ -37,7 +37,7 @@ def payment_stream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     out = os.path.join(work, "payments")
     P.start_dedupe(_stream(spark, source_dir), out,
                    os.path.join(work, "checkpoint")).awaitTermination()
-    return spark.read.schema(P.STATEMENT_PAYMENTS).parquet(out)
+    return P.read_deduplicated(spark, out)
 
 
 def late_payment_entries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def late_payment_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     out = os.path.join(work, "late")
     P.start_late_entries(_stream(spark, source_dir), out,
                          os.path.join(work, "checkpoint")).awaitTermination()
-    return spark.read.parquet(out).select("statement_no", "pay_date", "entered_at", "method",
+    return spark.read.schema(P.LATE_ENTRIES).parquet(out).select("statement_no", "pay_date", "entered_at", "method",
                                           "amount", "days_late")
 
 

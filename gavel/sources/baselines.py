@@ -2,8 +2,9 @@
 
 A run writes its report as a new version only after every other output of
 the run has succeeded, then appends one row to the commit log. Readers take
-the latest committed version, so a run that stops part-way leaves the
-previous baseline current, and a retry simply overwrites its own version.
+the latest committed version. Every attempt writes to a folder of its own,
+which the log names, so a run or rerun that stops part-way leaves the
+previous baseline whole and current.
 """
 
 from __future__ import annotations
@@ -11,37 +12,33 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.sources.schemas import RENDERED_REPORT, REPORT_COLUMNS
+from gavel.sources.versioned import read_if_present
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("as_of", T.TimestampNTZType(), False),
     T.StructField("commit_seq", T.LongType(), False),
+    T.StructField("folder", T.StringType(), True),
 ])
 
 
 class BaselineStore:
-    """Baselines under ``root``: ``snapshots/run_id=<id>/`` and a ``commits/`` log."""
+    """Baselines under ``root``: ``snapshots/run_id=<id>/<attempt>/`` and a ``commits/`` log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.commits_path = os.path.join(root, "commits")
 
-    def snapshot_path(self, run_id: str) -> str:
-        return os.path.join(self.root, "snapshots", f"run_id={run_id}")
-
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def latest(self, before: dt.datetime | None = None) -> tuple[str, dt.datetime] | None:
         """(run_id, as_of) of the latest committed version, optionally with as_of before a moment."""
@@ -56,7 +53,19 @@ class BaselineStore:
 
     def read(self, run_id: str) -> DataFrame:
         """The rendered report committed as version ``run_id``."""
-        return self.spark.read.schema(RENDERED_REPORT).parquet(self.snapshot_path(run_id))
+        commits = self.commits()
+        row = commits and commits.where(F.col("run_id") == F.lit(run_id)).orderBy(F.col("commit_seq").desc()).first()
+        if not row:
+            raise FileNotFoundError(f"no committed baseline {run_id} under {self.root}")
+        # Commits from before attempts had folders name none.
+        folder = row["folder"] or f"run_id={run_id}"
+        return self.spark.read.schema(RENDERED_REPORT).parquet(os.path.join(self.root, "snapshots", folder))
+
+    def committed_days(self) -> dict[dt.datetime, str]:
+        """The run id last committed for each as_of moment."""
+        commits = self.commits()
+        rows = commits.orderBy("commit_seq").collect() if commits is not None else []
+        return {r["as_of"]: r["run_id"] for r in rows}
 
     def read_latest(self, before: dt.datetime | None = None) -> DataFrame | None:
         found = self.latest(before)
@@ -64,6 +73,7 @@ class BaselineStore:
 
     def commit(self, run_id: str, as_of: dt.datetime, rendered: DataFrame) -> None:
         """Write ``rendered`` as version ``run_id``, then record it in the commit log."""
-        rendered.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(self.snapshot_path(run_id))
-        entry = self.spark.createDataFrame([(run_id, as_of, time.time_ns())], COMMIT_SCHEMA)
+        folder = os.path.join(f"run_id={run_id}", f"attempt-{uuid.uuid4().hex[:12]}")
+        rendered.select(*REPORT_COLUMNS).write.parquet(os.path.join(self.root, "snapshots", folder))
+        entry = self.spark.createDataFrame([(run_id, as_of, time.time_ns(), folder)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)

@@ -10,6 +10,7 @@ under control (Spark's CSV writer rewrites a bare LF inside a quoted field).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def read_lines(spark: SparkSession, path: str, group: str | None = None) -> Data
 
 # Reader options for the old baseline dialect.
 SNAPSHOT_READ_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -125,17 +126,21 @@ class SnapshotHeaderError(ValueError):
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV snapshot into the 13 report text columns; empty fields become ''.
 
-    The header must be exactly the 13 display names in order, else the read
-    fails; every file of the snapshot must start with it, as a single-file
-    snapshot does. Quoted fields lose their quotes and doubled quotes become
-    one.
+    The snapshot is one file or several ordered parts. Its first file must
+    start with exactly the 13 display names in order, and no file may be
+    empty, else the read fails. Quoted fields lose their quotes and doubled
+    quotes become one.
     """
-    header = spark.read.option("lineSep", CRLF).text(path).select(
-        F.input_file_name().alias("f"), F.input_file_block_start().alias("b"), "value")
-    firsts = header.where(F.col("b") == 0).groupBy("f").agg(F.first("value").alias("value"))
-    bad = firsts.where(F.col("value") != F.lit(header_text())).limit(1).collect()
-    if bad:
-        raise SnapshotHeaderError(f"snapshot header differs from the report headers: {bad[0]['value']!r}")
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("f"), "length") \
+        .agg(F.min("f").alias("first"), F.min("length").alias("least")).first()
+    if not files["least"]:
+        raise SnapshotHeaderError(f"snapshot has no header: {path} has no file or an empty one")
+    first = spark.read.option("lineSep", CRLF).text(files["first"]).first()["value"]
+    if first != header_text():
+        raise SnapshotHeaderError(f"snapshot header differs from the report headers: {first!r}")
     schema = T.StructType([T.StructField(h, T.StringType()) for h in DISPLAY_HEADERS])
-    raw = spark.read.schema(schema).options(**SNAPSHOT_READ_OPTIONS).csv(path)
-    return raw.toDF(*REPORT_COLUMNS).fillna("")
+    raw = spark.read.schema(schema).options(**SNAPSHOT_READ_OPTIONS).csv(path).toDF(*REPORT_COLUMNS)
+    # Later parts have no header, so it is told from the rows by its content.
+    is_header = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(h))
+                                        for c, h in zip(REPORT_COLUMNS, DISPLAY_HEADERS, strict=True)])
+    return raw.where(~is_header).fillna("")

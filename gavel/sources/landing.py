@@ -89,7 +89,7 @@ def _checks(t: dict[str, DataFrame]) -> dict[str, list[tuple[str, Callable[[], D
 
 def land_sources(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
     """Land, check and quarantine the seven sources; returns (table_name, check_name, rows)."""
-    tables = {name: read_table(spark, source_dir, name) for name in LANDED_TABLES}
+    tables = {name: read_table(spark, source_dir, name, whole=True) for name in LANDED_TABLES}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out_root, "landed", name))
     landed = {name: spark.read.parquet(os.path.join(out_root, "landed", name))
@@ -103,7 +103,8 @@ def land_sources(spark: SparkSession, source_dir: str, out_root: str) -> DataFra
             failing = tagged if failing is None else failing.unionByName(tagged)
         path = os.path.join(out_root, "quarantine", table)
         failing.write.mode("overwrite").partitionBy("check_name").parquet(path)
-        counts.append(spark.read.parquet(path).groupBy("check_name").agg(
+        # Without a failing row the folder is empty, so its schema can't be inferred.
+        counts.append(spark.read.schema(failing.schema).parquet(path).groupBy("check_name").agg(
             F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"),
                                                     "check_name", "rows"))
     found = counts[0]

@@ -14,33 +14,29 @@ class SchemaMismatch(ValueError):
     """A source's stored columns do not match the declared schema."""
 
 
-# (application id, path) of tables whose stored schema has been checked in
-# this application, so each is checked once per run rather than per read.
-_CHECKED: set[tuple[str, str]] = set()
-
-
-def read_table(spark: SparkSession, source_dir: str, name: str, strict: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, strict: bool = True,
+               whole: bool = False) -> DataFrame:
     """Read one table ``<source_dir>/<name>.parquet`` with its declared schema.
 
     With ``strict`` the stored column names and types are checked against the
-    declaration first (a footer-only read, once per table and application),
-    so a changed source fails loudly instead of producing NULL columns.
+    declaration on every read, so a changed source fails loudly instead of
+    producing NULL columns. With ``whole`` a column that isn't declared is a
+    mismatch too.
     """
     schema = SOURCE_SCHEMAS[name]
     path = os.path.join(source_dir, f"{name}.parquet")
-    key = (spark.sparkContext.applicationId, path)
-    if strict and key not in _CHECKED:
-        stored = spark.read.parquet(path).schema
-        stored_types = {f.name: f.dataType for f in stored.fields}
+    if strict:
+        stored_types = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         problems = [
             f"{f.name}: declared {f.dataType.simpleString()}, stored "
             f"{stored_types[f.name].simpleString() if f.name in stored_types else 'missing'}"
             for f in schema.fields
             if stored_types.get(f.name) != f.dataType
         ]
+        if whole:
+            problems += [f"{c}: not declared" for c in stored_types if c not in schema.names]
         if problems:
             raise SchemaMismatch(f"{name} does not match its schema: " + "; ".join(problems))
-        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -2,8 +2,8 @@
 
 Each write lands in ``versions/v=<n>/`` and only then appends (n, tag) to
 ``commits/``; readers take the highest committed version. A writer that
-stops part-way leaves the previous version current, and the tag lets a
-restarted writer see whether a batch was already applied.
+stops part-way leaves the previous version current. The tag says what a
+version was written for.
 """
 
 from __future__ import annotations
@@ -21,6 +21,16 @@ COMMITS = T.StructType([
 ])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A Parquet folder, or None if nothing is there yet; any other trouble is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,10 +41,7 @@ class VersionedTable:
         return os.path.join(self.root, "versions", f"v={version}")
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.commits_path, COMMITS)
 
     def latest_version(self) -> int | None:
         commits = self.commits()
@@ -43,10 +50,6 @@ class VersionedTable:
         row = commits.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
-    def has_tag(self, tag: str) -> bool:
-        commits = self.commits()
-        return commits is not None and commits.where(F.col("tag") == F.lit(tag)).limit(1).count() > 0
-
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
         if version is None:

@@ -30,16 +30,12 @@ def start_change_upserts(changes: DataFrame, table: VersionedTable, checkpoint:
                          available_now: bool = True) -> StreamingQuery:
     """Merge each batch of changes into ``table`` as a new version tagged by batch id.
 
-    A batch whose tag is already committed is skipped, so a restart never
-    applies a batch twice; the version check inside the merge also makes a
-    repeated or late change harmless.
+    Each row keeps the version of the change that made it, and only a newer
+    change replaces it. A batch that is applied again after a restart, or by a
+    stream with a new checkpoint, therefore changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_tag(tag):
-            return
-        merged = apply_changes(table.read(), batch)
-        table.write(merged, tag)
+        table.write(apply_changes(table.read(), batch), f"batch-{batch_id}")
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

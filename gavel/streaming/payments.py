@@ -9,14 +9,19 @@ folder of their batch id, so a replayed batch rewrites the same data.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel.operators.payments import bucket_sums
 from gavel.sources.schemas import MONEY_SUM, STATEMENT_PAYMENTS
+from gavel.sources.versioned import read_if_present
 
+LATE_ENTRIES = "statement_no long, pay_date timestamp_ntz, entered_at timestamp_ntz, method string, " \
+    "amount decimal(19,4), days_late int"
 PAYMENT_COLUMNS = [f.name for f in STATEMENT_PAYMENTS.fields]
 
 
@@ -55,8 +60,8 @@ def latest_by_key(updates: DataFrame, keys: list[str], values: list[str]) -> Dat
 def bank_total_updates(payments: DataFrame) -> DataFrame:
     """Running bank-transfer sums per (statement_no, pay_date) as a stateful aggregation.
 
-    No payment is dropped for lateness: state is kept per group (a RocksDB
-    state store suits large state). Each trigger emits the groups it changed.
+    No payment is dropped for lateness: state is kept per group (on disk,
+    in the sessions that ``build_session`` makes). Each trigger emits the groups it changed.
     """
     other = bucket_sums(F.col("method"), F.col("amount"))[2]
     return payments.groupBy("statement_no", "pay_date").agg(other.alias("bank_transfer"))
@@ -78,25 +83,48 @@ def read_bank_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- duplicate removal --------------------------------------------------------------
 
-def deduplicated(payments: DataFrame, watermark: str = "30 days") -> DataFrame:
-    """Each distinct payment row once (all five columns, NULL equal to NULL).
+def first_deliveries(batch: DataFrame, passed: DataFrame | None) -> DataFrame:
+    """The distinct payments of a batch that are not among those ``passed`` before (NULL equal to NULL).
 
-    The watermark on ``entered_at`` (one of the compared columns) lets the
-    deduplication state forget payments recorded long before the newest one.
-    Watermarks need a zone-aware timestamp, so the zone-free ``entered_at``
-    is mirrored into one (a function of it, so the key is unchanged).
+    Both have the day a payment was recorded on, so only the stored days that
+    the batch touches are read.
     """
-    marked = payments.withColumn("_event_time", F.col("entered_at").cast("timestamp"))
-    unique = marked.withWatermark("_event_time", watermark) \
-        .dropDuplicates(PAYMENT_COLUMNS + ["_event_time"])
-    return unique.drop("_event_time")
+    rows = batch.select(*PAYMENT_COLUMNS).distinct().withColumn("day", F.to_date("entered_at"))
+    if passed is None:
+        return rows
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    same_day = F.col("day").isin([d for d in days if d is not None])
+    if None in days:
+        same_day = same_day | F.col("day").isNull()
+    known = passed.where(same_day).select(*[F.col(c).alias(f"_{c}") for c in PAYMENT_COLUMNS])
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAYMENT_COLUMNS]
+    return rows.join(known, reduce(Column.__and__, equal), "left_anti")
+
+
+def start_dedupe(payments: DataFrame, out_root: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Pass each distinct payment once, however late a copy or a first delivery arrives.
+
+    Every batch is checked against the payments passed before it, so nothing
+    is forgotten and no state grows in memory. A replayed batch is checked
+    against the batches before it and overwrites its own folder.
+    """
+    spark = payments.sparkSession
+    schema = T.StructType([*STATEMENT_PAYMENTS.fields, T.StructField("batch_id", T.LongType()),
+                           T.StructField("day", T.DateType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        passed = read_if_present(spark, out_root, schema)
+        if passed is not None:
+            passed = passed.where(F.col("batch_id") < batch_id)
+        first_deliveries(batch, passed).write.mode("overwrite").partitionBy("day") \
+            .parquet(os.path.join(out_root, f"batch_id={batch_id}"))
+    return _run(payments.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def start_dedupe(payments: DataFrame, out_path: str, checkpoint: str,
-                 watermark: str = "30 days", available_now: bool = True) -> StreamingQuery:
-    writer = deduplicated(payments, watermark).writeStream.outputMode("append") \
-        .format("parquet").option("path", out_path)
-    return _run(writer, checkpoint, available_now)
+def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
+    """All payments passed so far."""
+    return spark.read.schema(STATEMENT_PAYMENTS).parquet(out_root).select(*PAYMENT_COLUMNS)
 
 
 # --- late entries --------------------------------------------------------------------

@@ -168,6 +168,8 @@ def test_backfill_resumes_and_matches_brute_force(spark, odd):
     work = tempfile.mkdtemp(prefix="gavel-backfill-")
     state, out = os.path.join(work, "state"), os.path.join(work, "new")
     first, last = dt.date(2026, 6, 20), dt.date(2026, 6, 26)
+    # An older baseline in the store must not become the first day's.
+    seed_baseline(spark, src, BaselineStore(spark, state), dt.datetime(2026, 3, 1))
     inc.backfill(spark, src, state, out, first, dt.date(2026, 6, 22))
     got = inc.backfill(spark, src, state, out, first, last).collect()
     con = duck_for(odd)
@@ -179,7 +181,7 @@ def test_backfill_resumes_and_matches_brute_force(spark, odd):
         prev = report_projection_sql(f"{prev_day} 00:00:00", entered_before=f"{prev_day} 00:00:00")
         from gavel.operators.diff import new_rows_sql
         for r in con.execute(new_rows_sql(cur, prev)).fetchall():
-            want.append((day,) + tuple("" if v is None else v for v in r))
+            want.append((day, *r))
         day += dt.timedelta(days=1)
     assert as_multiset(got) == as_multiset(want)
 

@@ -62,7 +62,7 @@ def test_bank_totals_and_dedupe_survive_a_restart(spark, sf0001):
     want = payment_totals(payments).select("statement_no", "pay_date",
                                            F.col("other_total").alias("bank_transfer"))
     assert as_multiset(totals.collect()) == as_multiset(want.collect())
-    deduped = spark.read.schema(STATEMENT_PAYMENTS).parquet(work + "/dedupe")
+    deduped = P.read_deduplicated(spark, work + "/dedupe")
     assert as_multiset(deduped.collect()) == as_multiset(payments.distinct().collect())
 
 
