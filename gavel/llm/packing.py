@@ -7,10 +7,11 @@ by first-fit decreasing, with a tournament tree over the bins' free space.
 
 from __future__ import annotations
 
-import base64
 import json
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from gavel.llm.storage import stored
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 20_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that the end of one space-split part and the start of the next would share in one token.
@@ -51,12 +52,30 @@ class WordEncoder:
         spec = json.loads(tokenizer_json)
         special = {t["content"] for t in spec.get("added_tokens", [])}
         vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN,
-                                          mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
+        ranks = byte_ranks(vocabulary)
+        self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = {}
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = array("I", self.encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words together, which is faster; those with white space at an end must be encoded alone."""
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        self.words |= {w: self._plain(" " + w) for w in words.difference(plain)}
+        if plain:
+            ids = self._plain(" " + " ".join(plain))
+            token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w in plain])
+            at = 0
+            for word, end in zip(plain, (4 * np.searchsorted(token_ends, word_ends) + 4).tolist(), strict=True):
+                self.words[word] = ids[at:end]
+                at = end
 
     def encode(self, text: str) -> bytes:
         """All ids of a text. A token never spans the place before a single space, so parts are encoded apart."""
@@ -65,10 +84,8 @@ class WordEncoder:
         first, *rest = text.split(" ")
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        known = self.words
-        for word in set(rest).difference(known):
-            known[word] = self._plain(" " + word)
-        return self._plain(first) + b"".join(map(known.__getitem__, rest))
+        self._learn(set(rest).difference(self.words))
+        return self._plain(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
