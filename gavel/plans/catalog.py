@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.plans import analytics_jobs as ana
+from gavel.plans import audit_jobs as aud
 from gavel.plans import change_jobs as chg
 from gavel.plans import incremental_jobs as inc
 from gavel.plans import report_jobs as rep
@@ -100,6 +101,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payment_delay_model": ana.payment_delay_model,
     "sale_payment_progress": ana.sale_payment_progress,
     "vendor_statement_history": ana.vendor_statement_history,
+    # checks of past reports
+    "payment_report_audit": aud.payment_report_audit,
+    "reversed_payments": aud.reversed_payments,
+    "report_restatement": aud.report_restatement,
     # change feed
     "statements_upsert": chg.statements_upsert,
     "statement_state_as_of": chg.statement_state_as_of,
@@ -120,6 +125,7 @@ REFERENCE_SQL: dict[str, str] = {
     **rep.REFERENCE_SQL,
     **inc.REFERENCE_SQL,
     **ana.REFERENCE_SQL,
+    **aud.REFERENCE_SQL,
     **chg.REFERENCE_SQL,
     **stm.REFERENCE_SQL,
     **srcj.REFERENCE_SQL,
