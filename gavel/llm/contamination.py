@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.hashing import WordHasher, mix, shingles, text_blocks
+from gavel.llm.storage import Shared
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -133,8 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(part: int) -> DataFrame:
         items = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part) \
             .select(F.col("item_id").cast("long"), F.col("text").cast("string")).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            BenchmarkIndex([r.item_id for r in items], [r.text for r in items]))
+        shared = Shared(docs.sparkSession, BenchmarkIndex([r.item_id for r in items], [r.text for r in items]))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, hasher = shared.value, WordHasher()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.hashing import WordHasher, text_blocks
 from gavel.llm.logistic import Logistic
+from gavel.llm.storage import Shared
 
 #: Labelled and unlabelled rows read for training, at most.
 LABELLED_ROWS = 8_000
@@ -128,7 +129,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     repeat a document repeat its score. Other columns are ignored; an empty
     table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +142,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Keep the rows of ``docs``, with all their columns, whose quality score is 0.5 or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.logistic import Logistic
+from gavel.llm.storage import Shared
 
 WINDOW_BYTES = 32
 STEP_BYTES = 24
@@ -155,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     without any toxic window. Other columns are ignored; an empty table gives
     no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
