@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.storage import stored
+
 #: A text must be constant on this many pages to count as template.
 LEAST_PAGES = 3
 
@@ -149,5 +151,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
-    return rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "constant") \
+    # Joined from its stored rows, so that Spark can split a host with a large share of the pages.
+    return rows.join(stored(host_templates(rows), "host-templates"), "host", "left").select("page_id", "url", "html", "constant") \
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
