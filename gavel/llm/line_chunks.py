@@ -42,9 +42,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text")
     chunks = rows.filter("doc_id is not null").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk")) \
         .filter(F.col("chunk").contains("\n")).withColumn("mark", F.xxhash64("chunk"))
-    again = chunks.select("mark").groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark")
+    # Stored before they are joined, so that Spark can split a chunk with a large share of the rows.
+    again = stored(chunks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark"), "repeated-marks")
     found = stored(chunks.join(again, "mark"), "repeated-chunks")
-    first = found.groupBy("mark", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    first = stored(found.groupBy("mark", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-chunks")
     lines = F.size(F.split("chunk", "\n"))
     dropped = found.join(first, ["mark", "chunk"]).filter(F.struct("doc_id", "place") != F.col("first")) \
         .select("doc_id", "place", lines.alias("lines")).distinct() \
