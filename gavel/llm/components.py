@@ -22,12 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Stored before it is joined, so that Spark can split a node with very many edges.
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
         large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
             .filter("u <> v").distinct()
         # Every edge now runs from a greater node to a lesser one.
         large = stored(large, "edges")
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v") \
             .unionAll(least.select("u", F.col("m").alias("v"))).distinct()
         edges = stored(small, "edges")
