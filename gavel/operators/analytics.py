@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.dates import parse_uk_date
 from gavel.functions.text import display_name, name_key, sale_type
-from gavel.operators.payments import method_bucket, payment_totals
+from gavel.operators.payments import bucket_sums, method_bucket
 from gavel.sources.schemas import MONEY_SUM
 
 
@@ -235,7 +235,7 @@ def vendor_payment_ledger(statements: DataFrame, clients: DataFrame,
     st = statements.groupBy("vendor_ref").agg(
         _count("statements"), _money_sum("total", "total"),
         _money_sum("left_to_pay", "left_to_pay"))
-    paid = (payment_totals(payments)
+    paid = (payments.groupBy("statement_no").agg(*bucket_sums(F.col("method"), F.col("amount")))
             .join(statements.select("statement_no", "vendor_ref"), "statement_no")
             .groupBy("vendor_ref").agg(
                 F.sum("cheque_total").alias("cheque_paid"), F.sum("contra_total").alias("contra_paid"),
@@ -326,24 +326,24 @@ def sale_payment_progress(sales: DataFrame, statements: DataFrame,
                           payments: DataFrame) -> DataFrame:
     """Per sale: amount due to its vendors and what has been paid, by method, with the paid share.
 
-    Payments are bucketed per (statement, payment date) and summed per sale;
-    the share is all paid over the amount due (NULL when nothing is due).
+    The share is everything paid, by whatever method or none, over the amount
+    due (NULL when nothing is due).
     """
     due = statements.groupBy("sale_id").agg(_money_sum("total", "total_due"))
-    paid = (payment_totals(payments)
-            .join(statements.select("statement_no", "sale_id"), "statement_no")
+    per_statement = payments.groupBy("statement_no").agg(
+        *bucket_sums(F.col("method"), F.col("amount")), F.sum("amount").alias("amount"))
+    paid = (per_statement.join(statements.select("statement_no", "sale_id"), "statement_no")
             .groupBy("sale_id").agg(F.sum("other_total").alias("bank_paid"),
                                     F.sum("cheque_total").alias("cheque_paid"),
-                                    F.sum("contra_total").alias("contra_paid")))
+                                    F.sum("contra_total").alias("contra_paid"),
+                                    F.sum("amount").alias("all_paid")))
     out = sales.select("sale_id", "sale_no").join(due, "sale_id", "left") \
         .join(paid, "sale_id", "left")
     sums = [F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias(c)
             for c in ("bank_paid", "cheque_paid", "contra_paid")]
-    out = out.select("sale_id", "sale_no", "total_due", *sums)
-    all_paid = F.col("bank_paid") + F.col("cheque_paid") + F.col("contra_paid")
     share = F.when(F.col("total_due") > F.lit(0),
-                   all_paid.cast("double") / F.col("total_due").cast("double"))
-    return out.withColumn("paid_share", share)
+                   F.coalesce("all_paid", F.lit(0)).cast("double") / F.col("total_due").cast("double"))
+    return out.select("sale_id", "sale_no", "total_due", *sums, share.alias("paid_share"))
 
 
 def vendor_statement_history(statements: DataFrame, payments: DataFrame) -> DataFrame:

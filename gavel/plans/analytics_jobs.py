@@ -286,15 +286,16 @@ FROM {sold} GROUP BY 1""",
 SELECT d.sale_id, d.sale_no, s.total_due,
        CAST(coalesce(p.bank, 0) AS {m4}) AS bank_paid, CAST(coalesce(p.cheque, 0) AS {m4}) AS cheque_paid,
        CAST(coalesce(p.contra, 0) AS {m4}) AS contra_paid,
-       CASE WHEN s.total_due > 0 THEN CAST(coalesce(p.bank, 0) + coalesce(p.cheque, 0)
-            + coalesce(p.contra, 0) AS DOUBLE) / CAST(s.total_due AS DOUBLE) END AS paid_share
+       CASE WHEN s.total_due > 0 THEN CAST(coalesce(a.paid, 0) AS DOUBLE) / CAST(s.total_due AS DOUBLE) END AS paid_share
 FROM sale_details d
 LEFT JOIN (SELECT sale_id, CAST(sum(total) AS {m4}) AS total_due FROM statements GROUP BY sale_id) s
   ON s.sale_id = d.sale_id
 LEFT JOIN (SELECT st.sale_id, sum(b.other_total) AS bank, sum(b.cheque_total) AS cheque,
                   sum(b.contra_total) AS contra
            FROM ({PAYMENTS_BY_METHOD_SQL}) b JOIN statements st ON st.statement_no = b.statement_no
-           GROUP BY st.sale_id) p ON p.sale_id = d.sale_id""",
+           GROUP BY st.sale_id) p ON p.sale_id = d.sale_id
+LEFT JOIN (SELECT st.sale_id, sum(b.paid) AS paid FROM ({paid}) b JOIN statements st ON st.statement_no = b.statement_no
+           GROUP BY st.sale_id) a ON a.sale_id = d.sale_id""",
         "vendor_statement_history": f"""
 SELECT vendor_ref, row_number() OVER w AS seq, statement_no, d AS statement_date, total,
        left_to_pay, first_paid,
