@@ -124,9 +124,9 @@ class ToxicityModel:
         self.scorer = CompressionScorer(toxic_markers(toxic, ordinary), ordinary)
         labels = np.repeat([1, 0], [len(toxic), len(ordinary)])
         weights = np.where(labels == 1, prior / max(1, len(toxic)), (1 - prior) / max(1, len(ordinary))) * len(labels)
-        rows = np.array([self.scorer.features(t) for t in (*toxic, *ordinary)]).reshape(len(labels), -1)
-        if not rows.size:
-            rows = np.zeros((0, len(self.scorer.features(""))))
+        rows = np.zeros((len(labels), len(self.scorer.features(""))))
+        for i, text in enumerate((*toxic, *ordinary)):
+            rows[i] = self.scorer.features(text)
         self.calibration = Logistic(rows, labels, weights)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
