@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.llm.chat_roles import repair_conversations
 from gavel.llm.contamination import find_leaks
 from gavel.llm.exact_copies import exact_copies
-from gavel.llm.line_chunks import remove_repeated_chunks
+from gavel.llm.line_chunks import remove_repeated_passages
 from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
 from gavel.llm.page_text import extract_pages
@@ -67,7 +67,7 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove line sequences from all documents that occur elsewhere in the table."""
-    return remove_repeated_chunks(read_documents(spark, source_dir))
+    return remove_repeated_passages(read_documents(spark, source_dir))
 
 
 def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:

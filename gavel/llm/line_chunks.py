@@ -1,8 +1,8 @@
 """Removal of line sequences that repeat across documents, with Spark SQL functions only.
 
-A new chunk begins where a hash of a line and the line before it falls on a
-third of all values. Boundaries thus depend on the lines around them alone,
-and a passage is cut alike wherever it stands.
+Every two adjacent lines of a text are a pair. A passage of two or more lines
+that stands elsewhere too is made of pairs that stand elsewhere too, so it is
+found whole, whatever surrounds it and however short it is.
 """
 
 from __future__ import annotations
@@ -12,45 +12,49 @@ from pyspark.sql import functions as F
 
 from gavel.llm.storage import stored
 
-#: A chunk begins at one line in this many, on average.
-LINES_PER_CHUNK = 3
 
+def _flags(size: Column, places: Column) -> Column:
+    """For each place from 0 to ``size`` - 1, in order: the place, and whether ``places`` has it."""
+    others = F.array_except(F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>")), places)
+    return F.sort_array(F.concat(
+        F.transform(others, lambda i: F.struct(i.alias("place"), F.lit(False).alias("listed"))),
+        F.transform(places, lambda i: F.struct(i.alias("place"), F.lit(True).alias("listed")))))
 
-def line_chunks(text: Column) -> Column:
-    """Cut a text into content-defined chunks of lines; joined with a line feed they give the text back."""
-    lines = F.split(text, "\n")
-    before = F.concat(F.array(F.lit("")), F.slice(lines, F.lit(1), F.greatest(F.size(lines) - 1, F.lit(0))))
-    # Lines hold no line feed, so the letter after each one tells a new chunk (b) from a further line (c).
-    marked = F.zip_with(lines, before, lambda line, previous: F.concat(
-        F.when(F.pmod(F.xxhash64(line, previous), F.lit(LINES_PER_CHUNK)) == 0, "b").otherwise("c"), line))
-    joined = F.concat(F.lit("\nb"), F.substring(F.array_join(marked, "\n"), 2, 2**31 - 1))
-    cut = F.split(joined, "\nb")
-    return F.transform(F.slice(cut, F.lit(2), F.size(cut)), lambda chunk: F.replace(chunk, F.lit("\nc"), F.lit("\n")))
 
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Take out every passage of two or more lines that an earlier document, or place, already has.
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Take out every chunk of two or more lines that an earlier document, or place, already has.
-
-    The occurrence with the least (doc_id, place) stays. Chunks are first
-    counted by hash; those that occur again are grouped by their whole text,
-    so only equal bytes are removed. Returns doc_id, text, removed_chunks and
-    removed_lines for every row. A NULL text stays NULL, a text that loses all
-    its chunks becomes empty, and rows with a NULL doc_id are left as they
-    are. Rows that repeat a doc_id share its removals. Other columns are
-    ignored.
+    Of equal pairs of lines the one with the least (doc_id, place) stays; the
+    lines of all others go, unless they overlap it. The first occurrence of a
+    line is thus never removed. Pairs are first counted by hash; those that
+    occur again are grouped by their whole text, so only equal bytes are
+    removed. Returns doc_id, text, removed_chunks (unbroken runs of removed
+    lines) and removed_lines for every row. A NULL text stays NULL, a text
+    that loses all its lines becomes empty, and rows with a NULL doc_id are
+    left as they are. Rows that repeat a doc_id share its removals. Other
+    columns are ignored.
     """
     rows = docs.select("doc_id", "text")
-    chunks = rows.filter("doc_id is not null").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk")) \
-        .filter(F.col("chunk").contains("\n")).withColumn("mark", F.xxhash64("chunk"))
-    again = chunks.select("mark").groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark")
-    found = stored(chunks.join(again, "mark"), "repeated-chunks")
-    first = found.groupBy("mark", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    lines = F.size(F.split("chunk", "\n"))
-    dropped = found.join(first, ["mark", "chunk"]).filter(F.struct("doc_id", "place") != F.col("first")) \
-        .select("doc_id", "place", lines.alias("lines")).distinct() \
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places"), F.sum("lines").alias("removed_lines"))
-    kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda _, i: ~F.array_contains("places", i)), "\n")
-    return rows.join(dropped, "doc_id", "left").select(
+    lines = F.split("text", "\n")
+    pairs = F.size(lines) - 1
+    upper, lower = F.slice(lines, F.lit(1), pairs), F.slice(lines, F.lit(2), pairs)
+    named = rows.filter("doc_id is not null and text is not null")
+    marks = named.select("doc_id", F.posexplode(F.zip_with(upper, lower, lambda a, b: F.xxhash64(a, b))).alias("place", "mark"))
+    again = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("mark")
+    # Merge joins at every size: texts are shuffled by document twice, and only repeated pairs by their text.
+    places = marks.join(again.hint("merge"), "mark").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    listed = F.filter(F.arrays_zip(upper.alias("a"), lower.alias("b"), _flags(pairs, F.col("places")).alias("f")),
+                      lambda p: p["f"]["listed"] & p["a"].isNotNull())
+    found = stored(named.join(places.hint("merge"), "doc_id").select("doc_id", F.explode(listed).alias("p"))
+                   .select("doc_id", "p.f.place", F.concat("p.a", F.lit("\n"), "p.b").alias("pair")), "repeated-pairs")
+    first = found.groupBy("pair").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") > F.col("first.place") + 1)
+    dropped = found.join(first.hint("merge"), "pair").filter(later) \
+        .groupBy("doc_id").agg(F.collect_set("place").alias("starts")) \
+        .select("doc_id", F.array_union("starts", F.transform("starts", lambda i: i + 1)).alias("places"))
+    gone = F.size("places")
+    inner = F.size(F.array_intersect("places", F.transform("places", lambda i: i + 1)))
+    kept = F.array_join(F.zip_with(lines, _flags(F.size(lines), F.col("places")), lambda line, f: F.when(~f["listed"], line)), "\n")
+    return rows.join(dropped.withColumns({"removed_lines": gone, "removed_chunks": gone - inner}).hint("merge"), "doc_id", "left").select(
         "doc_id", F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("removed_chunks"),
-        F.coalesce("removed_lines", F.lit(0)).cast("long").alias("removed_lines"))
+        *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("removed_chunks", "removed_lines")))

@@ -1,45 +1,64 @@
-"""Line chunks: the round trip, stable boundaries, and removals against a plain search."""
+"""Repeated passages of lines: removals against a plain search, whatever their length."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from gavel.llm.line_chunks import line_chunks, remove_repeated_chunks
+from gavel.llm.line_chunks import remove_repeated_passages
 
 
 def made_up_texts():
     rng = random.Random(8)
     passage = [f"shared line {i}" for i in range(30)]
-    texts = [None, "", "\n", "\n\n\n", "bone\ncone\n", "one line", "one line", "tail\n"]
+    texts = [None, "", "\n", "\n\n\n", "bone\ncone\n", "one line", "one line", "tail\n", "a\na\na\na\na"]
     for i in range(40):
         own = [f"line {rng.randrange(10**6)}" for _ in range(rng.randrange(12))]
         at = rng.randrange(len(own) + 1)
-        texts.append("\n".join(own[:at] + passage * (i % 2) + own[at:]))
-    return [*texts, texts[-1]]
+        start = rng.randrange(20)
+        texts.append("\n".join(own[:at] + passage[start:start + rng.randrange(11)] + own[at:]))
+    return [*texts, "\n".join(passage), texts[-1]]
 
 
-def test_chunks_join_back_to_the_text(documents):
-    texts = made_up_texts()
-    rows = documents(texts).select("doc_id", line_chunks(F.col("text")).alias("c")).collect()
-    assert all((r.c if texts[r.doc_id] is None else "\n".join(r.c)) == texts[r.doc_id] for r in rows)
-    assert max(len(r.c) for r in rows if r.c) > 5
+def plain_search(texts):
+    first, expected = {}, {}
+    for doc, text in enumerate(texts):
+        lines, gone = (text or "").split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            at = first.setdefault(pair, (doc, i))
+            if at[0] != doc or i > at[1] + 1:
+                gone |= {i, i + 1}
+        kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        expected[doc] = (None if text is None else kept, sum(i - 1 not in gone for i in gone), len(gone))
+    return expected
 
 
-def test_repeated_chunks_stay_once(documents):
+def test_repeated_passages_stay_once(documents):
     texts = made_up_texts()
-    cut = {r.doc_id: r.c for r in documents(texts).select("doc_id", line_chunks(F.col("text")).alias("c")).collect()}
-    seen, expected = set(), {}
-    for doc in range(len(texts)):
-        kept = [c for c in cut[doc] or [] if "\n" not in c or c not in seen]
-        gone = [c for c in cut[doc] or [] if c not in kept]
-        assert len({c for c in cut[doc] or [] if "\n" in c}) == len([c for c in cut[doc] or [] if "\n" in c])
-        seen |= set(cut[doc] or [])
-        expected[doc] = (None if texts[doc] is None else "\n".join(kept), len(gone), sum(c.count("\n") + 1 for c in gone))
-    rows = remove_repeated_chunks(documents(texts).withColumn("places", F.lit("clash"))).collect()
-    assert {r.doc_id: (r.text, r.removed_chunks, r.removed_lines) for r in rows} == expected
-    late = [expected[d] for d in range(11, len(texts)) if "shared line 7\n" in (texts[d] or "")]
-    assert sum(e[2] >= 20 for e in late) == len(late)
+    rows = remove_repeated_passages(documents(texts).withColumn("places", F.lit("clash"))).collect()
+    got = {r.doc_id: (r.text, r.removed_chunks, r.removed_lines) for r in rows}
+    assert got == plain_search(texts)
+    assert {line for t in texts for line in (t or "").split("\n")} == {line for t, *_ in got.values() for line in (t or "").split("\n")}
+
+
+@pytest.mark.parametrize("length", [2, 3, 5, 8])
+def test_short_passages_go_whole(documents, length):
+    texts = []
+    for i in range(30):
+        passage = [f"passage {i} line {k}" for k in range(length)]
+        texts += ["\n".join([f"head {i} {side}", *passage, f"tail {i} {side}"]) for side in "ab"]
+    rows = {r.doc_id: r for r in remove_repeated_passages(documents(texts)).collect()}
+    for i in range(30):
+        assert rows[2 * i].text == texts[2 * i]
+        assert (rows[2 * i + 1].text, rows[2 * i + 1].removed_lines) == (f"head {i} b\ntail {i} b", length)
+
+
+def test_rows_without_or_with_the_same_doc_id(documents):
+    docs = documents(["a\nb\nc", "x\na\nb", "x\na\nb", "a\nb"]).selectExpr("nullif(least(doc_id, 2), 2) doc_id", "text")
+    docs = docs.unionAll(docs.filter("doc_id = 1"))
+    rows = sorted((str(r.doc_id), r.text, r.removed_lines) for r in remove_repeated_passages(docs).collect())
+    assert rows == [("0", "a\nb\nc", 0), ("1", "x", 2), ("1", "x", 2), ("None", "a\nb", 0), ("None", "x\na\nb", 0)]
 
 
 def test_empty_table(documents):
-    assert remove_repeated_chunks(documents(["a\nb"]).limit(0)).count() == 0
+    assert remove_repeated_passages(documents(["a\nb"]).limit(0)).count() == 0
