@@ -55,12 +55,18 @@ class BenchmarkIndex:
                     self.shingles.append(Counter(values[bounds[i]:bounds[i + 1]].tolist()))
                     prints.append(_fingerprints(words[a:b], np.array([0]), np.array([b - a]))[0])
         self.prints = np.array(prints, np.uint64)
-        # Window lengths worth trying where a shingle occurs: those of the items that have it.
-        self.sizes: dict[int, set[int]] = {}
-        for length, counts in zip(self.lengths, self.shingles, strict=True):
-            for value in counts:
-                self.sizes.setdefault(value, set()).add(length)
-        self.known = np.sort(np.fromiter(self.sizes, np.uint64, len(self.sizes)))
+        # A match may lack a fifth of an item's shingles at most, so it holds one of any set that weighs more.
+        # The rarest are taken, so that phrases common to many items call up few of them.
+        owners = Counter(value for counts in self.shingles for value in counts)
+        self.anchors: dict[int, list[int]] = {}
+        for item, counts in enumerate(self.shingles):
+            spare = (1 - SIMILARITY) * counts.total() + 1e-9
+            for value in sorted(counts, key=lambda v: (owners[v], v)):
+                self.anchors.setdefault(value, []).append(item)
+                spare -= counts[value]
+                if spare < 0:
+                    break
+        self.known = np.sort(np.fromiter(self.anchors, np.uint64, len(self.anchors)))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
         # Each block lists its items under all values up to FLIPS bits away.
@@ -82,11 +88,23 @@ class BenchmarkIndex:
         items = np.unique(np.concatenate(found))
         return items[np.bitwise_count(self.prints[items] ^ fingerprint) <= RADIUS]
 
+    def _starts(self, item: int, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """First words of the windows round ``places`` that hold enough of an item's shingles to match it."""
+        total = self.shingles[item].total()
+        first = max(0, int(places[0]) - total + 1)
+        near = values[first:int(places[-1]) + total]
+        own = np.fromiter(self.shingles[item], np.uint64, len(self.shingles[item]))
+        sums = np.concatenate([[0], np.cumsum(np.isin(near, own))])
+        starts = np.arange(int(places[-1]) - first + 1)
+        ends = np.minimum(starts + total, len(near))
+        enough = (1 + SIMILARITY) * (sums[ends] - sums[starts]) >= SIMILARITY * (ends - starts + total) - 1e-9
+        return first + starts[enough]
+
     def matches(self, words: np.ndarray, values: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The best window of a document for each item it leaks: similarity, first word, number of words.
 
-        A window without any shingle of the benchmark can't match, so only
-        windows that begin shortly before a run of known shingles are tried.
+        Each item that has an anchor in the document is looked for by itself,
+        so items that overlap or contain one another are all found.
         """
         hits = np.flatnonzero(self.filter[values >> np.uint64(64 - _FILTER_BITS)])
         if not len(hits) or not len(self.known):
@@ -95,11 +113,18 @@ class BenchmarkIndex:
         hits = hits[self.known[place] == values[hits]]
         if not len(hits):
             return {}
+        places: dict[int, list[int]] = {}
+        for at in hits.tolist():
+            for item in self.anchors[int(values[at])]:
+                places.setdefault(item, []).append(at)
         windows = set()
-        for at in hits[np.r_[True, np.diff(hits) > 1]].tolist():
-            for size in self.sizes[int(values[at])]:
-                for start in range(max(0, at - size // 4 - SHINGLE_WORDS), at + 1):
-                    windows.add((start, min(len(words), start + size)))
+        for item, found in places.items():
+            apart = np.flatnonzero(np.diff(found) > self.shingles[item].total()) + 1
+            for some in np.split(np.array(found), apart):
+                windows |= {(start, min(len(words), start + self.lengths[item]))
+                            for start in self._starts(item, some, values).tolist()}
+        if not windows:
+            return {}
         best: dict[int, tuple[float, int, int]] = {}
         tried = sorted(windows)
         for some in (tried[i:i + 4096] for i in range(0, len(tried), 4096)):

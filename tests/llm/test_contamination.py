@@ -53,6 +53,17 @@ def test_leaks_match_brute_force(spark, documents, monkeypatch):
     assert find_leaks(documents(texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_inside_longer_items(spark, documents):
+    context, question = ([f"{name}{i}" for i in range(40)] for name in ("context", "question"))
+    phrase = [f"phrase{i}" for i in range(6)]
+    repeats = [*phrase, *context[:20], *phrase, *question[:20]]
+    items = [" ".join(words) for words in (context + question, question, repeats)]
+    texts = [" ".join(words) for words in (context[20:] + question, context + question, question, context, context[:20] + repeats)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = find_leaks(documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in rows} == {(0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 1, 1), (4, 2, 1)}
+
+
 def test_every_fingerprint_within_the_radius_is_found():
     index = BenchmarkIndex(list(range(50)), [f"item {i} has its own words {i * 7} and {i * 13}" for i in range(50)])
     rng = np.random.default_rng(6)
