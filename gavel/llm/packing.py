@@ -50,8 +50,12 @@ class WordEncoder:
         import tiktoken
 
         spec = json.loads(tokenizer_json)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
-        vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
+        added = spec.get("added_tokens", [])
+        if any(t.get(rule) for t in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
+        vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in self.added}
         ranks = byte_ranks(vocabulary)
         self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = {}
@@ -78,7 +82,12 @@ class WordEncoder:
                 at = end
 
     def encode(self, text: str) -> bytes:
-        """All ids of a text. A token never spans the place before a single space, so parts are encoded apart."""
+        """All ids of a text. The vocabulary's added tokens, such as an end mark, have ids of their own wherever they stand."""
+        parts = self.added_pattern.split(text)
+        return b"".join(self.added[part] if i % 2 else self._between(part) for i, part in enumerate(parts))
+
+    def _between(self, text: str) -> bytes:
+        """The ids of text without added tokens. A token never spans the place before a single space, so parts are encoded apart."""
         if _SHARED_SPACE.search(text):
             return self._plain(text)
         first, *rest = text.split(" ")

@@ -24,7 +24,6 @@ def test_ids_round_trip(documents):
     texts = odd_texts()
     rows = pack_documents(documents(texts), VOCABULARY, 64, 100).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
