@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import duck_for
+from helpers import duck_for
 from gavel.plans import analytics_jobs as ana
 
 

@@ -124,7 +124,7 @@ def test_sql_report_binds_values_as_data(spark, sf0001):
     from gavel.plans.report import paid_statements
     from gavel.plans.report_jobs import report_from_sql
     from gavel.sources.tables import load_sources
-    from conftest import as_multiset
+    from helpers import as_multiset
 
     src = load_sources(spark, sf0001)
     june = dt.datetime(2026, 6, 1)

@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from conftest import as_multiset, duck_for
+from helpers import as_multiset, duck_for
 from gavel.operators.diff import new_rows
 from gavel.plans import incremental_jobs as inc
 from gavel.plans.incremental import RunPaths, run_report, seed_baseline

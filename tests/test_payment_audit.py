@@ -6,7 +6,7 @@ import os
 import random
 from decimal import Decimal
 
-from conftest import as_multiset
+from helpers import as_multiset
 
 from gavel.operators.payment_audit import reversal_matches
 from gavel.plans.audit_jobs import SENT_AT, report_restatement, reversed_payments

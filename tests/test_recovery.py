@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import golden as G
 import pytest
-from conftest import as_multiset
+from helpers import as_multiset
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from helpers import assert_same_rows, duck_for
 from gavel.plans.catalog import JOBS, REFERENCE_SQL
 
 # Jobs that write many versions or files; checked on the odd-rows copy only.

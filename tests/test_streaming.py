@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from helpers import as_multiset
 from gavel.operators.changes import upsert_statements
 from gavel.operators.payments import payment_totals
 from gavel.sources.schemas import STATEMENT_CHANGES, STATEMENT_PAYMENTS
