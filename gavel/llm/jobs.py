@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.llm.chat_roles import repair_conversations
 from gavel.llm.contamination import find_leaks
 from gavel.llm.exact_copies import exact_copies
+from gavel.llm.fill_in_middle import fill_in_middle, restored_text
 from gavel.llm.line_chunks import remove_repeated_passages
 from gavel.llm.near_copies import near_copies
 from gavel.llm.packing import pack_documents
 from gavel.llm.page_text import extract_pages
 from gavel.llm.quality import score_quality, train_quality
+from gavel.llm.resampling import resample
 from gavel.llm.sharding import shard_documents
+from gavel.llm.similar_vectors import similar_vectors
 from gavel.llm.storage import read_documents
 from gavel.llm.toxicity import held_out, score_toxicity, train_toxicity
 
@@ -78,3 +82,22 @@ def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract the main text of all web pages."""
     return extract_pages(spark.read.parquet(f"{source_dir}/pages.parquet"))
+
+
+def middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn all documents into fill-in-the-middle texts; give checksums of each output and of the text restored from it."""
+    made = fill_in_middle(read_documents(spark, source_dir))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw the tenth of all documents that reads most like the benchmark texts."""
+    return resample(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def embedding_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95."""
+    return similar_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
