@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from gavel.llm.storage import Shared, stored
 
 BUCKETS = 10_000
-#: Words (or pairs) in the broadcast table, and the longest that it takes, in bytes.
+#: A word or pair is frequent if it makes up this share of all, so there are 50,000 at most.
 HEAD_FEATURES = 50_000
+#: The longest one that the broadcast table takes, in bytes.
 HEAD_BYTES = 64
 #: Features that a task counts before it passes its counts on.
 _COUNTED_AT_ONCE = 200_000
@@ -77,7 +78,7 @@ class Vocabulary:
 
 
 def frequent_features(docs: DataFrame, longest: int) -> list[bytes]:
-    """The HEAD_FEATURES most frequent words and pairs of all documents."""
+    """Words and pairs that make up at least one in HEAD_FEATURES of all that documents repeat."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(counts: Counter) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
@@ -94,8 +95,10 @@ def frequent_features(docs: DataFrame, longest: int) -> list[bytes]:
                     counts = Counter()
         yield rows(counts)
     totals = docs.select(F.col("text").cast("string").cast("binary")).mapInArrow(count, "feature binary, n long") \
-        .filter(F.octet_length("feature") <= HEAD_BYTES).groupBy("feature").agg(F.sum("n").alias("n")).filter("n > 1")
-    return [bytes(r.feature) for r in totals.orderBy(F.desc("n"), "feature").limit(HEAD_FEATURES).collect()]
+        .filter(F.octet_length("feature") <= HEAD_BYTES).groupBy("feature").agg(F.sum("n").alias("n"))
+    totals = stored(totals.filter("n > 1"), "feature-counts")
+    repeated = totals.agg(F.sum("n")).first()[0] or 0
+    return [bytes(r.feature) for r in totals.filter(F.col("n") * HEAD_FEATURES >= repeated).collect()]
 
 
 def bucket_totals(docs: DataFrame, vocabulary: Shared) -> np.ndarray:
