@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.plans import analytics_jobs as ana
 from gavel.plans import audit_jobs as aud
 from gavel.plans import change_jobs as chg
+from gavel.plans import forecast_jobs as fc
 from gavel.plans import incremental_jobs as inc
 from gavel.plans import report_jobs as rep
 from gavel.plans import source_jobs as srcj
@@ -99,6 +100,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vat_by_month": ana.vat_by_month,
     "commission_by_sale_type": ana.commission_by_sale_type,
     "payment_delay_model": ana.payment_delay_model,
+    "payout_forecast": fc.payout_forecast,
     "sale_payment_progress": ana.sale_payment_progress,
     "vendor_statement_history": ana.vendor_statement_history,
     # checks of past reports
