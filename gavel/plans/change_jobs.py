@@ -10,24 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import changes as C
 from gavel.session import scratch_dir
 from gavel.sources.tables import read_table
-from gavel.sources.versioned import VersionedTable
 from gavel.streaming.changes import (
-    change_stream, current_statements, seed_statements, start_change_upserts,
+    change_stream, current_statements, merge_changes, seed_statements, start_change_upserts, statements_table,
 )
 
 STATE_MOMENT = dt.datetime(2026, 6, 15)
 
 
-def merge_into_table(table: VersionedTable, changes: DataFrame, tag: str) -> None:
-    """Merge a batch of changes into the statements table; changes already in it are ignored."""
-    table.write(C.apply_changes(table.read(), changes), tag)
-
-
 def statements_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statements table after merging the whole change feed into it."""
-    table = VersionedTable(spark, os.path.join(scratch_dir(spark, "statements"), "statements"))
+    table = statements_table(spark, scratch_dir(spark, "statements"))
     seed_statements(table, read_table(spark, source_dir, "statements"))
-    merge_into_table(table, read_table(spark, source_dir, "statement_changes"), "feed")
+    merge_changes(table, read_table(spark, source_dir, "statement_changes"))
     return current_statements(table)
 
 
@@ -44,7 +38,7 @@ def balance_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def change_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The change feed applied as a stream to the statements table, batch by batch."""
     work = scratch_dir(spark, "change-stream")
-    table = VersionedTable(spark, os.path.join(work, "statements"))
+    table = statements_table(spark, os.path.join(work, "statements"))
     seed_statements(table, read_table(spark, source_dir, "statements"))
     stream = change_stream(spark, source_dir, file_glob="statement_changes.parquet")
     start_change_upserts(stream, table, os.path.join(work, "checkpoint")).awaitTermination()

@@ -61,7 +61,7 @@ def streaming_paid_statements(spark: SparkSession, source_dir: str) -> DataFrame
     src = load_sources(spark, source_dir)
     start_streaming_report(src, _stream(spark, source_dir), REPORT_AS_OF, work,
                            os.path.join(work, "checkpoint")).awaitTermination()
-    return read_streaming_report(spark, src, REPORT_AS_OF, work)
+    return read_streaming_report(spark, work)
 
 
 def _reference_sql() -> dict[str, str]:
@@ -75,8 +75,8 @@ FROM statement_payments GROUP BY statement_no, pay_date""",
         "payment_stream_dedupe": "SELECT DISTINCT * FROM statement_payments",
         "late_payment_entries": """
 SELECT statement_no, pay_date, entered_at, method, amount,
-       CAST(floor(datediff('second', pay_date, entered_at) / 86400) AS INTEGER) AS days_late
-FROM statement_payments WHERE datediff('second', pay_date, entered_at) > 30 * 86400""",
+       CAST(floor(datesub('second', pay_date, entered_at) / 86400) AS INTEGER) AS days_late
+FROM statement_payments WHERE entered_at > pay_date + INTERVAL 30 DAY""",
         "daily_payment_intake": """
 SELECT CAST(entered_at AS DATE) AS day, count(*) AS payments,
        CAST(sum(amount) AS DECIMAL(38,4)) AS amount, count(DISTINCT statement_no) AS statements

@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gavel.operators.payments import bucket_sums
 from gavel.sources.schemas import MONEY_SUM, STATEMENT_PAYMENTS
 from gavel.sources.versioned import read_if_present
+from gavel.streaming.update_log import UpdateLog
 
 LATE_ENTRIES = "statement_no long, pay_date timestamp_ntz, entered_at timestamp_ntz, method string, " \
     "amount decimal(19,4), days_late int"
+BANK_TOTALS = "statement_no long, pay_date timestamp_ntz, bank_transfer decimal(38,4)"
 PAYMENT_COLUMNS = [f.name for f in STATEMENT_PAYMENTS.fields]
 
 
@@ -48,13 +50,6 @@ def batch_writer(out_root: str):
     return write
 
 
-def latest_by_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The last written value of each key in a per-batch update log."""
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 # --- running bank-transfer totals ---------------------------------------------------
 
 def bank_total_updates(payments: DataFrame) -> DataFrame:
@@ -67,18 +62,20 @@ def bank_total_updates(payments: DataFrame) -> DataFrame:
     return payments.groupBy("statement_no", "pay_date").agg(other.alias("bank_transfer"))
 
 
-def start_bank_totals(payments: DataFrame, out_root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    writer = bank_total_updates(payments).writeStream.outputMode("update") \
-        .foreachBatch(batch_writer(os.path.join(out_root, "updates")))
+def bank_total_log(spark: SparkSession, out_root: str, fold_every: int = 20) -> UpdateLog:
+    return UpdateLog(spark, out_root, BANK_TOTALS, ["statement_no", "pay_date"], fold_every)
+
+
+def start_bank_totals(payments: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
+                      fold_every: int = 20) -> StreamingQuery:
+    log = bank_total_log(payments.sparkSession, out_root, fold_every)
+    writer = bank_total_updates(payments).writeStream.outputMode("update").foreachBatch(log.write)
     return _run(writer, checkpoint, available_now)
 
 
 def read_bank_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = spark.read.parquet(os.path.join(out_root, "updates"))
-    totals = latest_by_key(updates, ["statement_no", "pay_date"], ["bank_transfer"])
-    return totals.select("statement_no", "pay_date",
-                         F.col("bank_transfer").cast(MONEY_SUM).alias("bank_transfer"))
+    """The running bank-transfer sum of every statement and payment date seen."""
+    return bank_total_log(spark, out_root).read()
 
 
 # --- duplicate removal --------------------------------------------------------------
@@ -129,15 +126,16 @@ def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- late entries --------------------------------------------------------------------
 
-LATE_AFTER_SECONDS = 30 * 24 * 3600
+LATE_AFTER_DAYS = 30
 
 
-def late_entries(payments: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Payments recorded more than ``late_after_seconds`` after their payment date."""
+def late_entries(payments: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Payments recorded more than ``late_after_days`` times 24 hours after their payment date."""
+    due = F.col("pay_date") + F.make_dt_interval(days=F.lit(late_after_days))
     lag = F.timestamp_diff("SECOND", F.col("pay_date"), F.col("entered_at"))
-    late = payments.where(lag > F.lit(late_after_seconds))
-    return late.select("statement_no", "pay_date", "entered_at", "method", "amount",
-                       F.floor(lag / F.lit(86400)).cast("int").alias("days_late"))
+    return payments.where(F.col("entered_at") > due).select(
+        "statement_no", "pay_date", "entered_at", "method", "amount",
+        F.floor(lag / F.lit(86400)).cast("int").alias("days_late"))
 
 
 def start_late_entries(payments: DataFrame, out_path: str, checkpoint: str,

@@ -21,9 +21,8 @@ from gavel.sources.csv_reports import SnapshotHeaderError, read_snapshot
 from gavel.sources.landing import land_sources
 from gavel.sources.schemas import RENDERED_REPORT, REPORT_COLUMNS, STATEMENT_PAYMENTS
 from gavel.sources.tables import SchemaMismatch, load_sources, read_table
-from gavel.sources.versioned import VersionedTable
 from gavel.streaming import payments as P
-from gavel.streaming.changes import change_stream, current_statements, seed_statements, start_change_upserts
+from gavel.streaming.changes import change_stream, current_statements, seed_statements, start_change_upserts, statements_table
 
 
 def folder(name):
@@ -44,7 +43,7 @@ def test_a_payment_delivered_long_after_newer_ones_passes_once(spark):
 
 def test_a_new_checkpoint_on_an_existing_table_applies_every_batch(spark, sf0001):
     statements, changes = read_table(spark, sf0001, "statements"), read_table(spark, sf0001, "statement_changes")
-    inbox, table = folder("inbox"), VersionedTable(spark, folder("table") + "/t")
+    inbox, table = folder("inbox"), statements_table(spark, folder("table") + "/t")
     seed_statements(table, statements)
     middle = F.lit("2026-06-01").cast("timestamp_ntz")
     for i, part in enumerate((changes.where(F.col("changed_at") < middle), changes.where(F.col("changed_at") >= middle))):

@@ -15,10 +15,9 @@ from gavel.operators.changes import upsert_statements
 from gavel.operators.payments import payment_totals
 from gavel.sources.schemas import STATEMENT_CHANGES, STATEMENT_PAYMENTS
 from gavel.sources.tables import load_sources, read_table
-from gavel.sources.versioned import VersionedTable
 from gavel.streaming import payments as P
 from gavel.streaming.changes import (
-    change_stream, current_statements, seed_statements, start_change_upserts,
+    change_stream, current_statements, seed_statements, start_change_upserts, statements_table,
 )
 from gavel.streaming.report import read_streaming_report, start_streaming_report
 from gavel.plans.report import paid_statements
@@ -66,6 +65,35 @@ def test_bank_totals_and_dedupe_survive_a_restart(spark, sf0001):
     assert as_multiset(deduped.collect()) == as_multiset(payments.distinct().collect())
 
 
+def test_folded_totals_equal_the_log_and_survive_a_stop(spark):
+    # Made-up payments, one batch each; every second batch folds the log.
+    inbox, work = tempfile.mkdtemp(prefix="gavel-inbox-"), tempfile.mkdtemp(prefix="gavel-folds-")
+    day = dt.datetime(2026, 6, 1)
+    for i in range(7):
+        rows = [(n, day, "bacs", Decimal(i + n), day) for n in (i % 3, 9)]
+        land(spark.createDataFrame(rows, STATEMENT_PAYMENTS), inbox, f"batch{i}")
+        stream = P.payment_stream(spark, inbox + "/*", max_files_per_trigger=1)
+        P.start_bank_totals(stream, work, work + "/ck", fold_every=2).awaitTermination()
+    want = {9: 21 + 63, 0: 0 + 3 + 6, 1: 2 + 5, 2: 4 + 7}
+    log = P.bank_total_log(spark, work, 2)
+    assert log.folds.latest() == (3, "5")
+    assert {r.statement_no: r.bank_transfer for r in log.read().collect()} == want
+    # A fold that stopped before its commit leaves files that no reader follows.
+    spark.range(3).write.parquet(log.folds.version_path(4))
+    assert {r.statement_no: r.bank_transfer for r in P.read_bank_totals(spark, work).collect()} == want
+    assert log.folds.read(3).count() == 4
+    log.fold(6)
+    assert {r.statement_no: r.bank_transfer for r in P.read_bank_totals(spark, work).collect()} == want
+
+
+def test_a_payment_late_by_half_a_second_is_late(spark):
+    # Made-up payments, recorded 30 days after their date: to the second, and half a second more.
+    day = dt.datetime(2026, 5, 1)
+    rows = [(n, day, "bacs", Decimal(1), day + dt.timedelta(days=30, microseconds=n * 500_000)) for n in (0, 1)]
+    late = P.late_entries(spark.createDataFrame(rows, STATEMENT_PAYMENTS)).collect()
+    assert [(r.statement_no, r.days_late) for r in late] == [(1, 30)]
+
+
 def test_streaming_report_equals_batch_report(spark, sf0001):
     src = load_sources(spark, sf0001)
     payments = read_table(spark, sf0001, "statement_payments")
@@ -77,7 +105,7 @@ def test_streaming_report_equals_batch_report(spark, sf0001):
         stream = P.payment_stream(spark, inbox + "/*", max_files_per_trigger=1)
         start_streaming_report(src, stream, dt.datetime(2026, 7, 1), work,
                                work + "/ck").awaitTermination()
-    got = read_streaming_report(spark, src, dt.datetime(2026, 7, 1), work)
+    got = read_streaming_report(spark, work)
     assert as_multiset(got.collect()) == as_multiset(
         paid_statements(src, dt.datetime(2026, 7, 1)).collect())
 
@@ -117,7 +145,7 @@ def test_change_stream_ignores_a_late_older_change(spark, sf0001):
              change(1, first, "U", t, Decimal("5"))]
     inbox = tempfile.mkdtemp(prefix="gavel-changes-")
     work = tempfile.mkdtemp(prefix="gavel-change-stream-")
-    table = VersionedTable(spark, work + "/statements")
+    table = statements_table(spark, work + "/statements")
     seed_statements(table, statements)
     for i, rows in enumerate((newer, older)):
         land(spark.createDataFrame(rows, STATEMENT_CHANGES), inbox, f"batch{i}")
@@ -147,6 +175,6 @@ def test_live_report_drops_a_group_that_nets_to_zero(spark):
         land(spark.createDataFrame(rows, STATEMENT_PAYMENTS), inbox, f"batch{i}")
         stream = P.payment_stream(spark, inbox + "/*", max_files_per_trigger=1)
         start_streaming_report(src, stream, G.AS_OF, work, work + "/ck").awaitTermination()
-        report = read_streaming_report(spark, src, G.AS_OF, work)
+        report = read_streaming_report(spark, work)
         seen.append(sorted(r.statement_no for r in report.collect()))
     assert seen == [[100], []]
