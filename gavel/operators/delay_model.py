@@ -1,108 +1,109 @@
-"""How long vendors wait to be paid: a model of past waits, scored on open statements.
-
-Paid statements teach the model: the label is the days from the statement
-date to its first payment. The model is the mean wait of statements of the
-same sale type, shrunk toward the overall mean in proportion to how few
-statements the type has (an empirical-Bayes estimate), so a rare type does
-not get an extreme estimate. It is fitted with grouped aggregates, so it
-trains in one pass over any number of statements. Statements still awaiting
-a first payment are scored with their expected wait. A held-out split,
-by a hash of the statement number, measures it against the overall mean.
+"""How much longer vendors of open statements will wait to be paid, given how long they have waited.
+
+Past statements give the chance of a first payment on each day after the
+statement date, among those still open by then. Statements that are open today
+count up to their present age, so slow payments aren't left out and those that
+never come lower the chances. Each sale type has its own table, pulled toward
+that of all types where it has few statements.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions.dates import parse_uk_date
+from gavel.functions.dates import as_datetime, parse_uk_date
 from gavel.functions.text import sale_type
 from gavel.sources.tables import Sources
 
-
-def delay_features(src: Sources) -> DataFrame:
-    """One row per statement with a readable date and a known sale: features and first payment."""
-    st = src.statements.select(
-        "statement_no", "sale_id", "vendor_ref", "total", "vendor_charges",
-        parse_uk_date(F.col("statement_date")).alias("statement_day"))
-    st = st.where(F.col("statement_day").isNotNull())
-    sales = src.sales.select("sale_id", "sale_no", "sale_date")
-    lines = src.lines.groupBy("statement_no").agg(F.count(F.lit(1)).alias("line_count"))
-    first_paid = src.payments.groupBy("statement_no").agg(
-        F.min(F.to_date("pay_date")).alias("first_paid"))
-    known = src.clients.select(F.col("client_ref").alias("vendor_ref"),
-                               F.lit(1.0).alias("known_client"))
-    rows = (st.join(sales, "sale_id").join(lines, "statement_no", "left")
-            .join(first_paid, "statement_no", "left").join(known, "vendor_ref", "left"))
-    return rows.select(
-        "statement_no", "vendor_ref", "statement_day", "first_paid",
-        F.coalesce(sale_type(F.col("sale_no")), F.lit("")).alias("sale_type"),
-        F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("total_amount"),
-        F.coalesce(F.col("line_count").cast("double"), F.lit(0.0)).alias("line_count"),
-        F.coalesce(F.datediff("statement_day", F.to_date("sale_date")).cast("double"),
-                   F.lit(0.0)).alias("sale_to_statement_days"),
-        F.coalesce(F.col("vendor_charges").cast("double"), F.lit(0.0)).alias("charges"),
-        F.coalesce(F.col("known_client"), F.lit(0.0)).alias("known_client"),
-        F.datediff("first_paid", "statement_day").cast("double").alias("wait_days"))
-
-
-def split_by_statement(rows: DataFrame, holdout: float = 0.2, seed: int = 7):
-    """A deterministic train/held-out split by a hash of the statement number."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("statement_no")), F.lit(1000)) / F.lit(1000.0)
-    return rows.where(draw >= holdout), rows.where(draw < holdout)
-
-
-@dataclass
-class DelayModel:
-    """Per sale type expected wait, with the overall mean for unseen types."""
-
-    by_type: DataFrame
-    overall_mean: float
-    rmse: float
-    baseline_rmse: float
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        expected = F.coalesce(F.col("type_wait"), F.lit(self.overall_mean))
-        return rows.join(F.broadcast(self.by_type), "sale_type", "left") \
-            .withColumn("expected_wait", expected).drop("type_wait")
-
-
-def fit_type_means(train: DataFrame, prior_weight: float = 50.0) -> tuple[DataFrame, float]:
-    """Shrunken mean wait per sale type, and the overall mean.
-
-    The result has one row per sale type, a small table bounded by the
-    number of types, which is broadcast when scoring.
+#: Ages over this many days share one estimate.
+LONGEST_DAYS = 180
+#: A sale type's own figures weigh as much as those of all types once this many statements are open.
+PRIOR_STATEMENTS = 200.0
+#: The period that the chance of payment refers to.
+SOON_DAYS = 30
+
+
+def waits(src: Sources, as_of: dt.datetime | dt.date | str) -> DataFrame:
+    """One row per statement with a readable date: its days to the first payment, or its age if it has none yet."""
+    today = F.lit(as_datetime(as_of).date())
+    statements = src.statements.select("statement_no", "sale_id", "vendor_ref",
+                                       parse_uk_date(F.col("statement_date")).alias("statement_day"))
+    first = src.payments.groupBy("statement_no").agg(F.min(F.to_date("pay_date")).alias("first_paid")) \
+        .where(F.col("first_paid") <= today)
+    end = F.coalesce("first_paid", today)
+    return statements.where(F.col("statement_day") <= today).join(src.sales.select("sale_id", "sale_no"), "sale_id") \
+        .join(first, "statement_no", "left").select(
+            "statement_no", "vendor_ref", F.coalesce(sale_type(F.col("sale_no")), F.lit("")).alias("sale_type"), "statement_day",
+            F.greatest(F.datediff(end, "statement_day"), F.lit(0)).alias("days"), F.col("first_paid").isNotNull().alias("paid"))
+
+
+def fit_waits(observed: DataFrame, soon: int = SOON_DAYS) -> DataFrame:
+    """(sale_type, age, chance_soon, further_days) for statements still open at each age.
+
+    ``chance_soon`` is the chance of a first payment within ``soon`` days,
+    ``further_days`` the mean wait from now of those that are paid within
+    LONGEST_DAYS of their date, NULL if none is. The table has one row per
+    sale type and age, however many statements there are.
+    """
+    last = LONGEST_DAYS + soon
+    ended = observed.groupBy("sale_type", F.least("days", F.lit(last)).alias("age")) \
+        .agg(F.count(F.lit(1)).alias("ended"), F.count_if((F.col("days") <= last) & F.col("paid")).alias("paid"))
+    grid = observed.select("sale_type").distinct().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    by_age = Window.partitionBy("sale_type").orderBy("age")
+    onward = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    table = grid.join(ended, ["sale_type", "age"], "left").fillna(0, ["ended", "paid"]).withColumn("open", F.sum("ended").over(onward))
+    all_types = Window.partitionBy("age")
+    usual = F.sum("paid").over(all_types) / F.greatest(F.sum("open").over(all_types), F.lit(1))
+    rate = (F.col("paid") + PRIOR_STATEMENTS * usual) / (F.col("open") + PRIOR_STATEMENTS)
+    left = F.exp(F.sum(F.log(1 - F.least("rate", F.lit(0.999999)))).over(by_age))
+    later = by_age.rowsBetween(1, Window.unboundedFollowing)
+    return table.withColumn("rate", rate).withColumn("left", left) \
+        .withColumn("paid_now", F.coalesce(F.lag("left").over(by_age), F.lit(1.0)) - F.col("left")) \
+        .withColumn("chance_soon", 1 - F.lead("left", soon).over(by_age) / F.col("left")) \
+        .withColumn("further_days", F.try_divide(F.sum(F.col("paid_now") * F.col("age")).over(later), F.sum("paid_now").over(later)) - F.col("age")) \
+        .where(F.col("age") <= LONGEST_DAYS).select("sale_type", "age", "chance_soon", "further_days")
+
+
+def score_open(observed: DataFrame, table: DataFrame) -> DataFrame:
+    """Open statements with how long they have waited, and what to expect from now on."""
+    waiting = observed.where(~F.col("paid")).withColumn("age", F.least("days", F.lit(LONGEST_DAYS)))
+    return waiting.join(F.broadcast(table), ["sale_type", "age"]).select(
+        "statement_no", "vendor_ref", "sale_type", "statement_day", F.col("days").alias("days_open"),
+        F.col("further_days").alias("expected_further_days"), F.col("chance_soon").alias("chance_of_payment"))
+
+
+@dataclass(frozen=True)
+class HeldOutError:
+    """Mean squared errors on statements that the model did not see, and those of a constant."""
+
+    chance: float
+    constant_chance: float
+    days: float
+    constant_days: float
+
+
+def held_out_error(observed: DataFrame, ages: tuple[int, ...] = (0, 5, 10, 20, 40, 60), soon: int = SOON_DAYS) -> HeldOutError:
+    """Fit on four fifths of the statements and look at the others at several ages, while they were open.
+
+    The constants are the share of all statements paid within ``soon`` days
+    and the mean wait, both of the statements that the model was fitted to.
     """
-    overall = train.agg(F.avg("wait_days")).first()[0]
-    overall = float(overall) if overall is not None else 0.0
-    per_type = train.groupBy("sale_type").agg(F.count(F.lit(1)).alias("n"),
-                                              F.sum("wait_days").alias("total_wait"))
-    shrunk = (F.col("total_wait") + F.lit(prior_weight * overall)) / (F.col("n") + F.lit(prior_weight))
-    return per_type.select("sale_type", shrunk.alias("type_wait")), overall
-
-
-def _rmse(rows: DataFrame) -> float:
-    value = rows.agg(F.sqrt(F.avg(F.pow(F.col("expected_wait") - F.col("wait_days"), 2)))).first()[0]
-    return float(value) if value is not None else 0.0
-
-
-def fit_delay_model(features: DataFrame, prior_weight: float = 50.0) -> DelayModel:
-    """Train on paid statements; report held-out RMSE against always predicting the mean."""
-    labelled = features.where(F.col("wait_days").isNotNull())
-    train, held_out = split_by_statement(labelled)
-    by_type, overall = fit_type_means(train, prior_weight)
-    model = DelayModel(by_type=by_type, overall_mean=overall, rmse=0.0, baseline_rmse=0.0)
-    model.rmse = _rmse(model.predict(held_out))
-    model.baseline_rmse = _rmse(held_out.withColumn("expected_wait", F.lit(overall)))
-    return model
-
-
-def score_open_statements(model: DelayModel, features: DataFrame,
-                          open_statements: DataFrame) -> DataFrame:
-    """Expected wait in days for statements still awaiting a first payment."""
-    candidates = features.join(open_statements.select("statement_no"), "statement_no")
-    return model.predict(candidates).select(
-        "statement_no", "vendor_ref", "sale_type", "statement_day",
-        F.greatest(F.col("expected_wait"), F.lit(0.0)).alias("expected_wait_days"))
+    draw = F.pmod(F.xxhash64(F.lit(7), F.col("statement_no")), F.lit(5))
+    seen, unseen = observed.where(draw > 0), observed.where(draw == 0)
+    known = F.col("paid") | (F.col("days") >= soon)
+    constant = seen.agg(F.avg(F.when(known, (F.col("paid") & (F.col("days") <= soon)).cast("double"))).alias("share"),
+                        F.avg(F.when(F.col("paid"), F.col("days"))).alias("wait")).first()
+    looks = unseen.withColumn("age", F.explode(F.array(*[F.lit(a) for a in ages]))).where(F.col("days") > F.col("age")) \
+        .join(F.broadcast(fit_waits(seen, soon)), ["sale_type", "age"])
+    further = F.col("days") - F.col("age")
+    soon_paid = (F.col("paid") & (further <= soon)).cast("double")
+    decided = F.col("paid") | (further >= soon)
+    errors = [F.avg(F.when(decided, F.pow(F.col("chance_soon") - soon_paid, 2))),
+              F.avg(F.when(decided, F.pow(F.lit(constant.share) - soon_paid, 2))),
+              F.avg(F.when(F.col("paid"), F.pow(F.col("further_days") - further, 2))),
+              F.avg(F.when(F.col("paid"), F.pow(F.lit(constant.wait) - further, 2)))]
+    return HeldOutError(*looks.agg(*errors).first())

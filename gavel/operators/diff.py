@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.sources.schemas import REPORT_COLUMNS
@@ -23,11 +23,18 @@ def new_rows(current: DataFrame, baseline: DataFrame | None,
     """
     if baseline is None:
         return current
-    keys = [f"_k{i}" for i in range(len(cols))]
-    folded = [F.coalesce(F.col(c), F.lit("")).alias(k) for c, k in zip(cols, keys)]
-    left = current.select("*", *folded)
-    right = baseline.select(*folded)
-    return left.join(right, keys, "left_anti").drop(*keys)
+    def keyed() -> tuple[Column, Column]:
+        texts = [F.coalesce(F.col(c), F.lit("")) for c in cols]
+        return F.xxhash64(*texts).alias("_mark"), F.struct(*[t.alias(c) for t, c in zip(texts, cols)])
+
+    mark, texts = keyed()
+    left = current.select("*", mark, texts.alias("_texts"))
+    right = baseline.select(mark.alias("_base_mark"), texts.alias("_base_texts"))
+    # Rows meet by a checksum of their texts. The texts themselves are compared by order, as an
+    # equality would become part of the key that both sides are sorted by.
+    same = (F.col("_mark") == F.col("_base_mark")) \
+        & (F.col("_texts") <= F.col("_base_texts")) & (F.col("_texts") >= F.col("_base_texts"))
+    return left.join(right, same, "left_anti").drop("_mark", "_texts")
 
 
 # Reference SQL (DuckDB) template: {current} and {baseline} are subqueries.

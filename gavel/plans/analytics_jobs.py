@@ -320,11 +320,8 @@ REFERENCE_SQL = _reference_sql()
 
 
 def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expected wait for payment of each statement still awaiting one, from a model of past waits."""
-    from gavel.operators.delay_model import delay_features, fit_delay_model, score_open_statements
+    """How much longer each open statement's vendor will probably wait, given the days waited so far."""
+    from gavel.operators.delay_model import fit_waits, score_open, waits
 
-    src = load_sources(spark, source_dir)
-    features = delay_features(src)
-    fitted = fit_delay_model(features)
-    awaiting = A.unpaid_statements(src.statements, src.payments)
-    return score_open_statements(fitted, features, awaiting)
+    observed = waits(load_sources(spark, source_dir), REPORT_AS_OF)
+    return score_open(observed, fit_waits(observed))
\ No newline at end of file

@@ -1,11 +1,11 @@
 """One daily run: report, diff against the baseline, lay out, export, route, commit.
 
-The report is rendered once and pinned with a reliable checkpoint, so every
-output of the run (type files, master file, manifest and the next baseline)
-comes from one consistent result even if sources change meanwhile or tasks
-rerun. Outputs are keyed by run id and overwritten whole, so a retry of a
-stopped run leaves no files of the stopped attempt. The baseline advances
-last, only after every other output has succeeded.
+The report is rendered and written once, as a staged baseline, so every output
+of the run (type files, master file and manifest) comes from one consistent
+result even if sources change meanwhile or tasks rerun. Outputs are keyed by
+run id and overwritten whole, so a retry of a stopped run leaves no files of
+the stopped attempt. The staged report becomes the baseline last, by an entry
+in the commit log, only after every other output has succeeded.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from gavel.operators.diff import new_rows
 from gavel.operators.layout import TYPED_FOR_LAYOUT, Layout, build_layout, pinned
 from gavel.operators.manifest import dispatch_manifest
 from gavel.plans.report import LOOKBACK_DAYS, paid_statements, render_report
-from gavel.session import checkpoint_root
 from gavel.sources.baselines import BaselineStore
 from gavel.sources.csv_reports import as_lines, write_lines
 from gavel.sources.schemas import REPORT_COLUMNS
@@ -67,15 +66,13 @@ def rendered_report(src: Sources, as_of, entered_before: dt.datetime | None = No
     return render_report(report, keep=TYPED_FOR_LAYOUT)
 
 
-def new_rows_for_run(spark: SparkSession, src: Sources, store: BaselineStore, as_of,
+def new_rows_for_run(spark: SparkSession, src: Sources, store: BaselineStore, as_of, run_id: str | None = None,
                      entered_before: dt.datetime | None = None,
-                     days: int = LOOKBACK_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(pinned rendered report, its rows new against the latest earlier baseline)."""
+                     days: int = LOOKBACK_DAYS) -> tuple[str, DataFrame]:
+    """(folder of the staged report, its rows new against the latest earlier baseline)."""
     as_of = as_datetime(as_of)
-    checkpoint_root(spark)
-    rendered = rendered_report(src, as_of, entered_before, days).checkpoint(eager=True)
-    baseline = store.read_latest(before=as_of)
-    return rendered, new_rows(rendered, baseline)
+    folder, rendered = store.stage(run_id or default_run_id(as_of), rendered_report(src, as_of, entered_before, days))
+    return folder, new_rows(rendered, store.read_latest(before=as_of))
 
 
 def seed_baseline(spark: SparkSession, src: Sources, store: BaselineStore, as_of,
@@ -104,10 +101,10 @@ def run_report(spark: SparkSession, src: Sources, routes: DataFrame, state_root:
     run_id = run_id or default_run_id(as_of)
     paths = RunPaths(out_root, run_id)
     store = BaselineStore(spark, state_root)
-    rendered, new = new_rows_for_run(spark, src, store, as_of, entered_before, days)
+    staged, new = new_rows_for_run(spark, src, store, as_of, run_id, entered_before, days)
     layout = build_layout(new)
     publish(layout, routes, paths, after_step, single_file)
-    store.commit(run_id, as_of, rendered)
+    store.commit_staged(run_id, as_of, staged)
     if after_step:
         after_step("baseline")
     return spark.read.parquet(paths.manifest)

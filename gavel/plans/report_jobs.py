@@ -211,39 +211,35 @@ def report_order(spark: SparkSession, source_dir: str,
 # The report as Spark SQL text. Tables are bound as DataFrames and the run
 # moment and cutoff as parameters, never spliced into the text. The column
 # rules (date reading, names, notes) are applied to the bound tables first.
+# Payments, lines and lots are cut to the statements due before they are summed.
 PAID_STATEMENTS_SPARK_SQL = """
-WITH pay AS (
-  SELECT statement_no, pay_date,
-         SUM(CASE WHEN lower(rtrim(method)) NOT IN ('cheque', 'contra', 'xko')
-                  THEN amount ELSE 0 END) AS other_total
-  FROM {payments}
-  GROUP BY statement_no, pay_date),
-lots AS (
-  SELECT l.statement_no,
-         SUM(t.hammer_ex_vat) AS goods, SUM(t.hammer_vat) AS goods_vat,
-         SUM(CASE WHEN v.shown_separately <> 0 THEN t.commission_ex_vat ELSE 0 END) AS commission_sep,
-         SUM(CASE WHEN v.shown_separately <> 0 THEN t.commission_vat ELSE 0 END) AS commission_vat_sep
-  FROM {lines} l
-  LEFT JOIN {statements} s ON s.statement_no = l.statement_no
-  LEFT JOIN {lots} t ON t.sale_id = s.sale_id AND t.lot_no = l.lot_no AND l.hammer > 0.005
-  LEFT JOIN {vat_rates} v ON v.vat_id = t.vat_id
-  GROUP BY l.statement_no)
-SELECT sd.sale_no, sd.sale_date, s.vendor_ref, c.display_name AS account_name,
-       c.account_name AS payee, s.statement_no, s.parsed_date AS statement_date,
-       s.total AS amount, s.left_to_pay, s.single_line_notes AS notes,
-       CAST((l.goods + l.goods_vat) - (l.commission_sep + l.commission_vat_sep
-            + s.vendor_charges + s.vendor_charges_vat) AS DECIMAL(38,4)) AS net_total,
-       p.pay_date AS payment_date, CAST(p.other_total AS DECIMAL(38,4)) AS bank_transfer
-FROM {statements} s
-JOIN {sales} sd ON sd.sale_id = s.sale_id
-LEFT JOIN {clients} c ON c.client_ref = s.vendor_ref
-JOIN pay p ON p.statement_no = s.statement_no
-LEFT JOIN lots l ON l.statement_no = s.statement_no
-WHERE s.total > 0
-  AND (sd.sale_date <= CAST(:as_of AS TIMESTAMP_NTZ)
-       OR upper(rtrim(sd.sale_no)) IN ('TO010100', 'PM281299'))
-  AND s.parsed_date > :cutoff
-  AND p.other_total <> 0
+WITH due AS (
+  SELECT s.*, sd.sale_no, sd.sale_date
+  FROM {statements} s JOIN {sales} sd ON sd.sale_id = s.sale_id
+  WHERE s.total > 0 AND s.parsed_date > :cutoff
+    AND (sd.sale_date <= CAST(:as_of AS TIMESTAMP_NTZ)
+         OR upper(rtrim(sd.sale_no)) IN ('TO010100', 'PM281299'))),
+transfers AS (
+  SELECT statement_no, pay_date, SUM(IF(lower(rtrim(method)) NOT IN ('cheque', 'contra', 'xko'), amount, 0)) AS paid
+  FROM {payments} LEFT SEMI JOIN due USING (statement_no)
+  GROUP BY statement_no, pay_date
+  HAVING paid <> 0),
+credits AS (
+  SELECT statement_no, SUM(hammer_ex_vat) + SUM(hammer_vat) AS goods,
+         SUM(IF(shown_separately <> 0, commission_ex_vat, 0)) + SUM(IF(shown_separately <> 0, commission_vat, 0)) AS commission
+  FROM (SELECT statement_no, lot_no, hammer, sale_id FROM {lines} JOIN due USING (statement_no)) AS credited
+  LEFT JOIN (SELECT * FROM {lots} LEFT SEMI JOIN due USING (sale_id)) AS sold
+    ON sold.sale_id = credited.sale_id AND sold.lot_no = credited.lot_no AND credited.hammer > 0.005
+  LEFT JOIN {vat_rates} USING (vat_id)
+  GROUP BY statement_no)
+SELECT sale_no, sale_date, vendor_ref, display_name AS account_name, account_name AS payee, statement_no,
+       parsed_date AS statement_date, total AS amount, left_to_pay, single_line_notes AS notes,
+       CAST(goods - (commission + vendor_charges + vendor_charges_vat) AS DECIMAL(38,4)) AS net_total,
+       pay_date AS payment_date, CAST(paid AS DECIMAL(38,4)) AS bank_transfer
+FROM due
+JOIN transfers USING (statement_no)
+LEFT JOIN credits USING (statement_no)
+LEFT JOIN {clients} ON client_ref = vendor_ref
 """
 
 

@@ -1,7 +1,7 @@
 """Versioned report baselines: each committed run's rendered report, and a commit log.
 
-A run writes its report as a new version only after every other output of
-the run has succeeded, then appends one row to the commit log. Readers take
+A run writes its report once, makes its other outputs from what it wrote, and
+appends one row to the commit log after they have all succeeded. Readers take
 the latest committed version. Every attempt writes to a folder of its own,
 which the log names, so a run or rerun that stops part-way leaves the
 previous baseline whole and current.
@@ -71,9 +71,22 @@ class BaselineStore:
         found = self.latest(before)
         return self.read(found[0]) if found else None
 
-    def commit(self, run_id: str, as_of: dt.datetime, rendered: DataFrame) -> None:
-        """Write ``rendered`` as version ``run_id``, then record it in the commit log."""
+    def stage(self, run_id: str, rendered: DataFrame) -> tuple[str, DataFrame]:
+        """Write a run's report once, to be read by all its outputs; it is no baseline before ``commit_staged``.
+
+        Returns its folder and the written rows. Columns besides the report's
+        are kept for the run itself; readers of baselines skip them.
+        """
         folder = os.path.join(f"run_id={run_id}", f"attempt-{uuid.uuid4().hex[:12]}")
-        rendered.select(*REPORT_COLUMNS).write.parquet(os.path.join(self.root, "snapshots", folder))
+        path = os.path.join(self.root, "snapshots", folder)
+        rendered.write.parquet(path)
+        return folder, self.spark.read.schema(rendered.schema).parquet(path)
+
+    def commit_staged(self, run_id: str, as_of: dt.datetime, folder: str) -> None:
+        """Make a staged report the baseline ``run_id`` by an entry in the commit log."""
         entry = self.spark.createDataFrame([(run_id, as_of, time.time_ns(), folder)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def commit(self, run_id: str, as_of: dt.datetime, rendered: DataFrame) -> None:
+        """Write ``rendered`` as version ``run_id``, then record it in the commit log."""
+        self.commit_staged(run_id, as_of, self.stage(run_id, rendered.select(*REPORT_COLUMNS))[0])

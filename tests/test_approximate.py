@@ -81,12 +81,28 @@ def test_audit_sample_is_independent_and_repeatable(spark, sf001):
         assert within(per_type.get(t, 0), n), t
 
 
-def test_delay_model_holds_out_no_worse_than_the_mean(spark, sf001):
-    from gavel.operators.delay_model import delay_features, fit_delay_model
+def test_delay_model_beats_constants_on_held_out_statements(spark, sf001):
+    from gavel.operators.delay_model import held_out_error, waits
     from gavel.sources.tables import load_sources
-    fitted = fit_delay_model(delay_features(load_sources(spark, sf001)))
-    assert fitted.rmse <= fitted.baseline_rmse * 1.01
-    scores = ana.payment_delay_model(spark, sf001)
+    found = held_out_error(waits(load_sources(spark, sf001), "2026-07-01"))
+    print(found)
+    assert found.chance < 0.8 * found.constant_chance
+    assert found.days <= found.constant_days
+
+
+def test_open_statements_are_scored_by_their_age(spark, sf001):
     unpaid = {r.statement_no for r in ana.unpaid_statements(spark, sf001).collect()}
-    rows = scores.collect()
-    assert rows and all(r.statement_no in unpaid and r.expected_wait_days >= 0 for r in rows)
+    rows = ana.payment_delay_model(spark, sf001).collect()
+    assert len({r.statement_no for r in rows} & unpaid) > 0.8 * len(unpaid)
+    assert all(0 <= r.chance_of_payment <= 1 and (r.expected_further_days is None or r.expected_further_days > 0) for r in rows)
+    by_age = sorted((r.days_open, r.chance_of_payment) for r in rows)
+    assert by_age[0][1] > 2 * by_age[-1][1]
+
+
+def test_waits_on_a_small_table(spark):
+    from gavel.operators.delay_model import fit_waits
+    # Of ten made-up statements, half were paid after two days and half are still open after 400.
+    rows = [(i, "AA", 2 if i % 2 else 400, bool(i % 2)) for i in range(10)]
+    table = {r.age: r for r in fit_waits(spark.createDataFrame(rows, "statement_no long, sale_type string, days int, paid boolean")).collect()}
+    assert table[0].chance_soon == pytest.approx(0.5) and table[0].further_days == pytest.approx(2)
+    assert table[2].chance_soon == 0 and table[2].further_days is None
