@@ -1,17 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one that also
-holds the word beginnings typical of toxic text. A short window of a document
-that the second dictionary compresses better reads like toxic text. A
-calibrated model turns a document's window savings into a score.
+zstandard dictionaries are trained on ordinary and on toxic texts. A short
+window of a document that compresses better once the dictionary of toxic text
+is at hand reads like toxic text. A calibrated model turns a document's window
+savings into a score.
 """
 
 from __future__ import annotations
 
-import zlib
-from array import array
-from collections import Counter
-from collections.abc import Callable, Iterator
+import random
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,115 +20,127 @@ from pyspark.sql import functions as F
 from gavel.llm.logistic import Logistic
 from gavel.llm.storage import Shared
 
-WINDOW_BYTES = 32
+WINDOW_BYTES = 48
 STEP_BYTES = 24
-MOST_SAVED = 8
+MOST_SAVED = 9
 #: Labelled rows read for training, of each class at most.
 TOXIC_ROWS = 1_500
 ORDINARY_ROWS = 4_500
-_MARKERS = 150
-#: Starts every window and ends both dictionaries, so a window is never stored uncompressed.
+#: Sizes of the two kinds of dictionary, and the length of the pieces that they are trained from.
+ORDINARY_BYTES = 100_000
+TOXIC_BYTES = 2_048
+PIECE_BYTES = 10
+#: Toxic texts are dealt into so many parts; each part calibrates a dictionary trained on the others.
+PARTS = 5
+#: Starts every window and ends every dictionary, so a window is never stored uncompressed.
 _ANCHOR = b"@#$%^&*()!~`<>?/|}{[]=+_"
 
 
-def _words(text: str | None) -> list[bytes]:
-    return [b" " + w for w in (text or "").lower().encode().split()]
-
-
-def _word_counts(texts: list[str | None]) -> dict[bytes, int]:
-    """After how many different words each word comes, so that copies of a text count once."""
-    numbers: dict[bytes, int] = {}
-    pairs = array("Q")
-    for text in texts:
-        before = 0
-        for word in _words(text):
-            pairs.append(numbers.setdefault(word, len(numbers)) << 32 | before)
-            before = zlib.crc32(word)
-    counts = np.bincount((np.unique(np.array(pairs, np.uint64)) >> np.uint64(32)).astype(np.int64))
-    return dict(zip(numbers, counts.tolist(), strict=True))
-
-
-def _beginning_counts(words: dict[bytes, int], length: int, known: Callable[[bytes], bool] | None = None) -> Counter:
-    counts: Counter = Counter()
-    for word, n in words.items():
-        if len(word) >= length and (known is None or known(word[:length])):
-            counts[word[:length]] += n
-    return counts
-
-
-def toxic_markers(toxic: list[str | None], ordinary: list[str | None]) -> list[bytes]:
-    """Word beginnings of 4 to 11 bytes over ten times as common in toxic texts, the most telling first."""
-    least = max(5, len(toxic) / 100)
-    toxic_words, ordinary_words = _word_counts(toxic), _word_counts(ordinary)
-    seen: dict[bytes, int] = {}
-    ranked = []
-    for length in range(5, 13):
-        often = {w: n for w, n in _beginning_counts(toxic_words, length).items() if n >= least}
-        usual = _beginning_counts(ordinary_words, length, often.__contains__)
-        seen |= often
-        for word, n in often.items():
-            ratio = n / len(toxic) / ((usual[word] + 0.5) / max(1, len(ordinary)))
-            if ratio > 10:
-                ranked.append((-n * np.log(ratio), word))
-    chosen: list[bytes] = []
-    for _, word in sorted(ranked):
-        if not any(word.startswith(w) or w.startswith(word) for w in chosen):
-            chosen.append(word)
-    # A beginning that nearly always goes on in one way is kept with what follows.
-    return [max((w for w in seen if w.startswith(c) and seen[w] >= 0.8 * seen[c]), key=len) for c in chosen[:_MARKERS]]
-
-
-class CompressionScorer:
-    """Compares how well the two dictionaries compress each window of a text."""
-
-    def __init__(self, markers: list[bytes], ordinary: list[str | None]) -> None:
-        common = b"".join(b"".join(_words(t))[:256] for t in ordinary[:32])
-        toxic = b"".join(reversed(markers)) * 2
-        filler = (bytes(range(1, 8)) * (len(toxic) // 7 + 1))[:len(toxic)]
-        self.dictionaries = [common + part + _ANCHOR for part in (filler, toxic)]
-        self.compressors = None
+def plain_bytes(text: str | None) -> bytes:
+    """The text in lower case, with single spaces between words and at both ends."""
+    return b" ".join([b"", *(text or "").lower().encode().split(), b""])
+
+
+def windows(data: bytes, step: int | None = None) -> list[bytes]:
+    step = step or STEP_BYTES
+    return [data[at:at + WINDOW_BYTES] for at in range(0, max(1, len(data) - WINDOW_BYTES + step), step)]
+
+
+def train_dictionary(samples: list[bytes], size: int) -> bytes:
+    """What zstandard finds most worth keeping of many windows; with very few, the windows themselves."""
+    try:
+        return zstandard.train_dictionary(size, samples, k=PIECE_BYTES, d=8).as_bytes()[-size:]
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
+
+
+class Dictionary:
+    """Compresses windows with the help of a dictionary; it is loaded anew in each process."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content = content + _ANCHOR
+        self.compressor = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"compressors": None}
-
-    def _start(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            6, source_size=2 * WINDOW_BYTES + len(_ANCHOR), dict_size=len(self.dictionaries[0]),
-            write_content_size=0, write_checksum=0, write_dict_id=0, min_match=4)
-        return [zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=settings) for d in self.dictionaries]
-
-    def features(self, text: str | None) -> list[float]:
-        """How many windows save at least 1, 2, ... bytes with the toxic dictionary, overall and per window."""
-        self.compressors = self.compressors or self._start()
-        usual, toxic = (c.compress for c in self.compressors)
-        data = b"".join(_words(text))
-        counts = [0] * (MOST_SAVED + 1)
-        for at in range(0, len(data), STEP_BYTES):
-            window = _ANCHOR + data[at:at + WINDOW_BYTES]
-            saved = len(usual(window)) - len(toxic(window))
-            if saved > 0:
-                counts[min(saved, MOST_SAVED)] += 1
-        windows = len(data) // STEP_BYTES + 1
-        reached = np.cumsum(counts[:0:-1])[::-1]
-        return [*np.log1p(reached), *(reached / windows) ** 0.5, np.log(windows)]
+        return {"content": self.content, "compressor": None}
+
+    def sizes(self, parts: list[bytes]) -> np.ndarray:
+        if self.compressor is None:
+            settings = zstandard.ZstdCompressionParameters.from_level(
+                6, source_size=2 * WINDOW_BYTES + len(_ANCHOR), dict_size=len(self.content),
+                write_content_size=0, write_checksum=0, write_dict_id=0, min_match=4)
+            loaded = zstandard.ZstdCompressionDict(self.content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.compressor = zstandard.ZstdCompressor(dict_data=loaded, compression_params=settings)
+        compress = self.compressor.compress
+        return np.fromiter((len(compress(_ANCHOR + part)) for part in parts), np.int64, len(parts))
+
+
+def toxic_dictionary(texts: list[bytes], usual: Dictionary, ordinary: bytes) -> Dictionary:
+    """Train on toxic texts, and put what was learnt before the ordinary dictionary.
+
+    Toxic texts are mostly ordinary words. So the first dictionary is trained
+    on the fifth of their windows that ordinary text compresses worst, and the
+    second on the windows that the first one saves most on.
+    """
+    parts = [w for text in texts for w in windows(text)]
+    before = usual.sizes(parts)
+    worth = before / np.array([len(w) for w in parts])
+    for least, share in ((0, 0.8), (2, 0.9)):
+        cut = max(least, np.quantile(worth, share))
+        chosen = [w for w, x in zip(parts, worth, strict=True) if x >= cut]
+        if not chosen:
+            break
+        found = Dictionary(train_dictionary(chosen, TOXIC_BYTES) + ordinary)
+        worth = before - found.sizes(parts)
+    return found
+
+
+def savings(usual: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How many windows save at least 1, 2, ... bytes with the toxic dictionary, overall and per window."""
+    reached = ((usual - toxic)[:, None] >= np.arange(1, MOST_SAVED + 1)).sum(0)
+    return np.concatenate([np.log1p(reached), np.sqrt(reached / len(usual)), [np.log(len(usual))]])
 
 
 class ToxicityModel:
-    """Dictionaries and calibration learnt from labelled texts; ``prior`` is the share of toxic rows expected."""
+    """Dictionaries and thresholds learnt from labelled texts; ``prior`` is the share of toxic rows expected.
+
+    Savings are calibrated on texts that the dictionary at hand wasn't trained
+    on. The dictionary that scores is then trained on all toxic texts.
+    """
 
     def __init__(self, toxic: list[str | None], ordinary: list[str | None], prior: float) -> None:
-        self.scorer = CompressionScorer(toxic_markers(toxic, ordinary), ordinary)
-        labels = np.repeat([1, 0], [len(toxic), len(ordinary)])
-        weights = np.where(labels == 1, prior / max(1, len(toxic)), (1 - prior) / max(1, len(ordinary))) * len(labels)
-        rows = np.zeros((len(labels), len(self.scorer.features(""))))
-        for i, text in enumerate((*toxic, *ordinary)):
-            rows[i] = self.scorer.features(text)
-        self.calibration = Logistic(rows, labels, weights)
+        # Copies would teach a dictionary their words, and then calibrate it.
+        toxic, ordinary = (sorted({plain_bytes(t) for t in texts}) for texts in (toxic, ordinary))
+        for texts in (toxic, ordinary):
+            random.Random(1).shuffle(texts)
+        taught = len(ordinary) * 2 // 3
+        samples = [w for text in ordinary[:taught] for w in windows(text, WINDOW_BYTES)]
+        random.Random(2).shuffle(samples)
+        content = train_dictionary(samples[:150_000], ORDINARY_BYTES) if samples else b" "
+        self.usual = Dictionary(bytes(TOXIC_BYTES) + content)
+        self.learnt = self.calibration = None
+        clean = ordinary[taught:]
+        if len(toxic) < PARTS or len(clean) < PARTS:
+            return
+        rows, labels = [], []
+        for part in range(PARTS):
+            learnt = toxic_dictionary([t for i, t in enumerate(toxic) if i % PARTS != part], self.usual, content)
+            for label, unseen in ((1, toxic[part::PARTS]), (0, clean[part::PARTS])):
+                rows += [self._features(learnt, text) for text in unseen]
+                labels += [label] * len(unseen)
+        weights = np.where(np.array(labels) == 1, prior / len(toxic), (1 - prior) / len(clean)) * len(labels)
+        self.calibration = Logistic(np.array(rows), np.array(labels), weights)
+        self.learnt = toxic_dictionary(toxic, self.usual, content)
+
+    def _features(self, learnt: Dictionary, text: bytes) -> np.ndarray:
+        parts = windows(text)
+        return savings(self.usual.sizes(parts), learnt.sizes(parts))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return self.calibration.scores(np.array([self.scorer.features(t) for t in texts]))
+        """How likely each text is toxic; 0 where a class had too few rows to learn from."""
+        if self.calibration is None or not texts:
+            return np.zeros(len(texts))
+        return self.calibration.scores(np.array([self._features(self.learnt, plain_bytes(text)) for text in texts]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
