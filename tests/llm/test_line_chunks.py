@@ -11,7 +11,8 @@ from gavel.llm.line_chunks import remove_repeated_passages
 def made_up_texts():
     rng = random.Random(8)
     passage = [f"shared line {i}" for i in range(30)]
-    texts = [None, "", "\n", "\n\n\n", "bone\ncone\n", "one line", "one line", "tail\n", "a\na\na\na\na"]
+    texts = [None, "", "\n", "\n\n\n", "bone\ncone\n", "one line", "one line", "tail\n", "a\na\na\na\na",
+             "\n \nshared line 1\n\nshared line 2\n\n", "shared line 1\n\nshared line 2", "q\n\nshared line 1\n\nshared line 2\n\t\n\nr"]
     for i in range(40):
         own = [f"line {rng.randrange(10**6)}" for _ in range(rng.randrange(12))]
         at = rng.randrange(len(own) + 1)
@@ -24,10 +25,11 @@ def plain_search(texts):
     first, expected = {}, {}
     for doc, text in enumerate(texts):
         lines, gone = (text or "").split("\n"), set()
-        for i, pair in enumerate(zip(lines, lines[1:], strict=False)):
-            at = first.setdefault(pair, (doc, i))
-            if at[0] != doc or i > at[1] + 1:
-                gone |= {i, i + 1}
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        for k, (i, j) in enumerate(zip(filled, filled[1:], strict=False)):
+            at = first.setdefault("\n".join(lines[i:j + 1]), (doc, k))
+            if at[0] != doc or k > at[1] + 1:
+                gone |= set(range(i, j + 1))
         kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         expected[doc] = (None if text is None else kept, sum(i - 1 not in gone for i in gone), len(gone))
     return expected
@@ -62,3 +64,9 @@ def test_rows_without_or_with_the_same_doc_id(documents):
 
 def test_empty_table(documents):
     assert remove_repeated_passages(documents(["a\nb"]).limit(0)).count() == 0
+
+
+def test_blank_lines_and_single_lines_stay(documents):
+    texts = ["a\n\n\nb", "c\n\n\nd", "e\n\none line\n\nf", "g\n\none line\n\nh", "long " * 300_000 + "\nx"]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(texts)).collect()}
+    assert rows == dict(enumerate(texts))
