@@ -13,19 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.hashing import WordHasher, text_blocks
 from gavel.llm.logistic import Logistic
-from gavel.llm.storage import Shared
+from gavel.llm.storage import Shared, stored
 
-#: Labelled and unlabelled rows read for training, at most.
+#: Labelled rows read for training, at most.
 LABELLED_ROWS = 8_000
-UNLABELLED_ROWS = 8_000
 ROUNDS = 5
-#: Share of the unlabelled rows that each view passes on per round, if it is surer than SURE.
-_PASSED = 0.1
+#: Pseudo-labels that each view gives the other per round, out of all documents that it is surer of than SURE.
+TAUGHT_ROWS = 1_000
 _SURE = 0.9
 _NAME_CELLS = 16
 
@@ -73,31 +72,42 @@ def metadata_features(langs: list, sources: list, lengths: list) -> np.ndarray:
 
 
 def _views(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return text_features(batch["text"]), \
-        metadata_features(*(batch[c].to_pylist() for c in ("lang", "source", "n_chars")))
+    """Both sides of each document, from its text or from the features computed before."""
+    known = "features" in batch.schema.names
+    text = np.frombuffer(b"".join(batch["features"].to_pylist())).reshape(-1, 15) if known else text_features(batch["text"])
+    return text, metadata_features(*(batch[c].to_pylist() for c in ("lang", "source", "n_chars")))
 
 
 class QualityModel:
-    """Two co-trained views and the calibrated combination of their scores."""
-
-    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray,
-                 pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> None:
-        self.models = [Logistic(v, labels) for v in views]
-        taught = [{}, {}]  # pool row -> label, as told to each view by the other
-        for _ in range(rounds if len(labels) and len(pool[0]) else 0):
-            for teacher in (0, 1):
-                scores = self.models[teacher].scores(pool[teacher])
-                surest = np.argsort(-np.abs(scores - 0.5), kind="stable")
-                known = taught[1 - teacher]
-                fresh = [i for i in surest.tolist() if i not in known and max(scores[i], 1 - scores[i]) > _SURE]
-                known |= {i: float(scores[i] > 0.5) for i in fresh[:int(len(scores) * _PASSED) + 1]}
-            for view in (0, 1):
-                rows = list(taught[view])
-                self.models[view] = Logistic(
-                    np.concatenate([views[view], pool[view][rows]]),
-                    np.concatenate([labels, [taught[view][i] for i in rows]]),
-                    np.repeat([1.0, 0.3], [len(labels), len(rows)]))
-        self.combined = Logistic(self._logits(views), labels)
+    """Two views that teach each other, and the calibrated combination of their scores.
+
+    A quarter of the labelled rows is held back from both views and calibrates
+    the combination.
+    """
+
+    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> None:
+        held_back = np.arange(len(labels)) % 4 == 3
+        self._seen = [v[~held_back] for v in views], labels[~held_back]
+        self._held_back = [v[held_back] for v in views], labels[held_back]
+        self._taught: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        self.models = [Logistic(v, self._seen[1]) for v in self._seen[0]]
+        self._combine()
+
+    def __getstate__(self) -> dict:
+        return {"models": self.models, "combined": self.combined}
+
+    def _combine(self) -> None:
+        self.combined = Logistic(self._logits(self._held_back[0]), self._held_back[1])
+
+    def learn(self, told: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Fit each view anew with the pseudo-labels that the other has given it in all rounds."""
+        views, labels = self._seen
+        for view in (0, 1):
+            self._taught[view].append(told[view])
+            rows, given = (np.concatenate(x) for x in zip(*self._taught[view], strict=True))
+            self.models[view] = Logistic(np.concatenate([views[view], rows]), np.concatenate([labels, given]),
+                                         np.repeat([1.0, 0.3], [len(labels), len(rows)]))
+        self._combine()
 
     def _logits(self, views: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         return np.column_stack([np.clip(m.logits(v), -15, 15) for m, v in zip(self.models, views, strict=True)])
@@ -111,15 +121,61 @@ def _inputs(docs: DataFrame) -> DataFrame:
                        F.col("source").cast("string"), F.col("n_chars").cast("long"))
 
 
+def document_features(docs: DataFrame) -> DataFrame:
+    """Every document's metadata and the features of its text, without the text."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [r.tobytes() for r in text_features(batch["text"])]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "lang", "source", "n_chars")), pa.array(rows, pa.binary())],
+                                             ["doc_id", "lang", "source", "n_chars", "features"])
+    return _inputs(docs).mapInArrow(compute, "doc_id long, lang string, source string, n_chars long, features binary")
+
+
+def surest_documents(features: DataFrame, model: QualityModel, turn: int) -> DataFrame:
+    """What each view (``teacher``) tells the other this turn: TAUGHT_ROWS documents with the label it is sure of.
+
+    All documents are scored. Those chosen are spread over languages, sources
+    and labels: the first of every such group come before any second.
+    """
+    shared = Shared(features.sparkSession, model)
+    names = ["doc_id", "lang", "source", "n_chars", "features"]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for teacher, (view, x) in enumerate(zip(shared.value.models, _views(batch), strict=True)):
+                scores = view.scores(x)
+                sure = np.maximum(scores, 1 - scores) > _SURE
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.filter(pa.array(sure)) for c in batch.columns), pa.array(np.full(sure.sum(), teacher, np.int32)),
+                     pa.array((scores[sure] > 0.5).astype(float))], [*names, "teacher", "label"])
+    sure = features.select(*names).mapInArrow(
+        judge, "doc_id long, lang string, source string, n_chars long, features binary, teacher int, label double")
+    pick = F.xxhash64("doc_id", F.lit(turn))
+    place = F.row_number().over(Window.partitionBy("teacher", "lang", "source", "label").orderBy(pick))
+    spread = sure.withColumn("place", place).filter(F.col("place") <= TAUGHT_ROWS)
+    first = [spread.filter(F.col("teacher") == t).orderBy("place", pick).limit(TAUGHT_ROWS) for t in (0, 1)]
+    return first[0].unionAll(first[1])
+
+
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from at most LABELLED_ROWS labelled and UNLABELLED_ROWS other documents, picked by a hash of the id."""
-    pick = F.xxhash64("doc_id", F.lit(2))
+    """Learn from at most LABELLED_ROWS labelled documents, picked by a hash of the id, and from all others.
+
+    The features of all documents are computed once. In each round both views
+    score every unlabelled document and pass on some that they are sure of.
+    """
+    features = stored(document_features(docs), "quality-features")
     known = labels.filter("quality is not null").select("doc_id", "quality")
-    sample = known.orderBy(pick).limit(LABELLED_ROWS)
-    labelled = _inputs(docs).join(F.broadcast(sample), "doc_id").orderBy("doc_id").toArrow()
-    others = docs.select("doc_id").join(known, "doc_id", "left_anti").orderBy(pick).limit(UNLABELLED_ROWS)
-    pool = _inputs(docs).join(F.broadcast(others), "doc_id").orderBy("doc_id").toArrow()
-    return QualityModel(_views(labelled), labelled["quality"].to_numpy().astype(float), _views(pool))
+    sample = known.orderBy(F.xxhash64("doc_id", F.lit(2))).limit(LABELLED_ROWS)
+    labelled = features.join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(3))).toArrow()
+    model = QualityModel(_views(labelled), labelled["quality"].to_numpy().astype(float))
+    others = stored(features.join(known, "doc_id", "left_anti"), "unlabelled-features")
+    for turn in range(ROUNDS if labelled.num_rows else 0):
+        told = surest_documents(others, model, turn).toArrow()
+        teacher, given, views = told["teacher"].to_numpy(), told["label"].to_numpy(), _views(told)
+        if not len(given):
+            break
+        model.learn([(views[view][teacher != view], given[teacher != view]) for view in (0, 1)])
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
