@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Items sent to the executors at once; a larger benchmark is searched in several passes.
 ITEMS_PER_PASS = 50_000
-BLOCKS = 4
+BLOCKS = 6
 #: Fingerprints this many bits apart agree in some block but for FLIPS bits.
 FLIPS = 2
 RADIUS = BLOCKS * (FLIPS + 1) - 1

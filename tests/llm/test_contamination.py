@@ -72,3 +72,19 @@ def test_every_fingerprint_within_the_radius_is_found():
         flips = rng.choice(64, RADIUS, replace=False)
         mark = index.prints[item] ^ np.uint64(sum(1 << int(b) for b in flips))
         assert item in index.within_radius(mark)
+
+
+def test_items_just_above_the_threshold_are_found(spark, documents):
+    # Made-up items; each document has one with as many words changed as the similarity allows.
+    rng = random.Random(4)
+    items, texts = [], []
+    for i in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(60, 200))]
+        items.append((i, " ".join(words)))
+        changes = (len(words) - 4) // 9 // 5
+        for k in range(changes):
+            words[5 + k * (len(words) - 10) // changes] = f"new{k}"
+        texts.append(" ".join([f"x{rng.randrange(10**6)}" for _ in range(30)] + words + [f"y{i}"] * 3))
+    found = find_leaks(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(300)}
+    assert min(r.similarity for r in found) < 0.83
