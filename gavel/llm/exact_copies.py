@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from gavel.llm.storage import stored
 
 LEAST_BUCKET_BYTES = 1 << 20
-MOST_BUCKET_BYTES = 1 << 26
 KEY_BITS = 64
 _NO_ID = -(1 << 63)
 
@@ -67,7 +66,8 @@ def build_directory(entries: DataFrame, capacity: int | None = None) -> list[int
     total = keys.agg(F.sum("load")).first()[0] or 0
     if capacity is None:
         tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        capacity = min(MOST_BUCKET_BYTES, max(LEAST_BUCKET_BYTES, total // tasks))
+        # A bucket is sorted and read in a stream, so it needn't fit in memory; there are a few for each task.
+        capacity = max(LEAST_BUCKET_BYTES, total // tasks)
     done, open_, depth = [], [0] if total > capacity else [], 0
     if not open_:
         return [_signed(0)]

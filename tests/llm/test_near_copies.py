@@ -65,3 +65,17 @@ def test_components_of_long_paths_and_hubs(spark):
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     expected = {n: min(names[:200]) for n in names[:200]} | {n: min(names[200:]) for n in names[200:]}
     assert sorted(map(tuple, rows)) == sorted(expected.items())
+
+
+def test_pairs_in_a_crowd_of_alike_documents(documents, monkeypatch):
+    # Texts made up on one template, about 0.7 alike, with pairs among them that are more alike.
+    monkeypatch.setattr(module, "NODE_ROWS", 8)
+    rng = random.Random(9)
+    common = [f"c{i}" for i in range(170)]
+    texts = [" ".join(common + [f"o{rng.randrange(10**9)}" for _ in range(33)]) for _ in range(1200)]
+    pairs = [(i, len(texts) + i) for i in range(100)]
+    texts += [" ".join(text.split()[:-13] + [f"p{rng.randrange(10**9)}" for _ in range(13)]) for text in texts[:100]]
+    groups = {r.doc_id: r.component_id for r in near_copies(documents(texts), 3, 85).collect()}
+    found = sum(groups[a] == groups[b] for a, b in pairs)
+    print(f"{found} of {len(pairs)} pairs found in the crowd")
+    assert found >= 98 and len(set(groups.values())) >= 1200
