@@ -11,12 +11,15 @@ from gavel.functions.dates import timestamp_literal
 from gavel.functions.reference_sql import uk_date
 from gavel.operators import payment_audit as A
 from gavel.operators.changes import statements_as_of, upsert_statements
+from gavel.operators.liability import month_end_balances, month_end_balances_sql
+from gavel.operators.lot_audit import UNCREDITED_LOTS_SQL, uncredited_lots
 from gavel.operators.payments import BANK_PAID_ONLY_SQL
 from gavel.plans.report import EXEMPT_SALES, LOOKBACK_DAYS, paid_statements
 from gavel.sources.tables import load_sources, read_table
 
 FIRST_RUN, LAST_RUN = dt.date(2024, 1, 2), dt.date(2026, 7, 1)
 SENT_AT = dt.datetime(2026, 6, 1)
+FIRST_MONTH_END, LAST_MONTH_END = dt.date(2024, 1, 31), dt.date(2026, 6, 30)
 
 
 def payment_report_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,6 +46,18 @@ def report_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.report_changes(sent, restated)
 
 
+def lot_credit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold lots never credited to their vendor, or more than once, with the mistyped line that may explain it."""
+    return uncredited_lots(*(read_table(spark, source_dir, t) for t in ("lot_details", "statement_lines", "statements")))
+
+
+def month_end_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was owed to vendors at each month end, as known then and as known now."""
+    statements, sales, payments = (read_table(spark, source_dir, t)
+                                   for t in ("statements", "sale_details", "statement_payments"))
+    return month_end_balances(statements, sales, payments, FIRST_MONTH_END, LAST_MONTH_END)
+
+
 #: Replays every daily run; used by tests.
 PAYMENT_REPORT_AUDIT_SQL = f"""
 WITH days AS (SELECT CAST(unnest(generate_series(DATE '{FIRST_RUN}', DATE '{LAST_RUN}', INTERVAL 1 DAY)) AS DATE) AS d),
@@ -59,4 +74,8 @@ SELECT a.statement_no, a.pay_date, a.bank_transfer, first_run
 FROM ({BANK_PAID_ONLY_SQL}) a LEFT JOIN held h ON h.statement_no = a.statement_no AND h.pay_date = a.pay_date
 """
 
-REFERENCE_SQL = {"payment_report_audit": PAYMENT_REPORT_AUDIT_SQL}
+REFERENCE_SQL = {
+    "payment_report_audit": PAYMENT_REPORT_AUDIT_SQL,
+    "lot_credit_audit": UNCREDITED_LOTS_SQL,
+    "month_end_liability": month_end_balances_sql(FIRST_MONTH_END, LAST_MONTH_END),
+}

@@ -107,6 +107,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payment_report_audit": aud.payment_report_audit,
     "reversed_payments": aud.reversed_payments,
     "report_restatement": aud.report_restatement,
+    "lot_credit_audit": aud.lot_credit_audit,
+    "month_end_liability": aud.month_end_liability,
     # change feed
     "statements_upsert": chg.statements_upsert,
     "statement_state_as_of": chg.statement_state_as_of,
@@ -118,8 +120,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_payment_entries": stm.late_payment_entries,
     "daily_payment_intake": stm.daily_payment_intake,
     "streaming_paid_statements": stm.streaming_paid_statements,
-    # landing
+    "overpayment_alerts": stm.overpayment_alerts,
+    # landing and extracts
     "source_landing": srcj.source_landing,
+    "masked_extract": srcj.masked_extract,
 }
 
 

@@ -1,11 +1,15 @@
-"""Source jobs: landing the accounts tables with checks, as (spark, source_dir) jobs."""
+"""Source jobs: landing the accounts tables with checks and copying them without personal data, as (spark, source_dir) jobs."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.plans.report_jobs import paid_statements
 from gavel.session import scratch_dir
 from gavel.sources.landing import land_sources
+from gavel.sources.masked import write_masked_copies
 
 
 def source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -13,6 +17,17 @@ def source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_sources(spark, source_dir, scratch_dir(spark, "landing"))
 
 
+def masked_extract(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Write copies of the tables without personal data and return the payment report of the copies.
+
+    Pass the same secret ``key`` to give vendors the same replacements as in
+    an earlier extract; without one, a new key is made up and forgotten.
+    """
+    copies = scratch_dir(spark, "masked")
+    write_masked_copies(spark, source_dir, copies, key or secrets.token_hex(32))
+    return paid_statements(spark, copies)
+
+
 def _reference_sql() -> dict[str, str]:
     from gavel.functions import reference_sql as Q
 

@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.session import scratch_dir
-from gavel.sources.tables import load_sources
+from gavel.sources.tables import load_sources, read_table
 from gavel.streaming import payments as P
+from gavel.streaming.overpayments import OVERPAYMENT_ALERTS_SQL, read_overpayment_alerts, start_overpayment_alerts
 from gavel.streaming.report import read_streaming_report, start_streaming_report
 
 REPORT_AS_OF = dt.datetime(2026, 7, 1)
@@ -64,6 +65,14 @@ def streaming_paid_statements(spark: SparkSession, source_dir: str) -> DataFrame
     return read_streaming_report(spark, work)
 
 
+def overpayment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statements paid above their total: when that began, by how much, and when it was put right."""
+    work = scratch_dir(spark, "overpayments")
+    start_overpayment_alerts(_stream(spark, source_dir), read_table(spark, source_dir, "statements"), work,
+                             os.path.join(work, "checkpoint")).awaitTermination()
+    return read_overpayment_alerts(spark, work)
+
+
 def _reference_sql() -> dict[str, str]:
     from gavel.plans.report import PAID_STATEMENTS_SQL
     return {
@@ -82,6 +91,7 @@ SELECT CAST(entered_at AS DATE) AS day, count(*) AS payments,
        CAST(sum(amount) AS DECIMAL(38,4)) AS amount, count(DISTINCT statement_no) AS statements
 FROM statement_payments GROUP BY 1""",
         "streaming_paid_statements": PAID_STATEMENTS_SQL,
+        "overpayment_alerts": OVERPAYMENT_ALERTS_SQL,
     }
 
 
