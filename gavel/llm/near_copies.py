@@ -88,12 +88,32 @@ def _paths(levels: range) -> Callable:
     return walk
 
 
+def around_centres(crowds: DataFrame) -> DataFrame:
+    """(node, doc_id): the documents of crowded nodes in parts of about NODE_ROWS, each part with their central document.
+
+    Edited copies of one text can each be near that text alone. They leave
+    its path one by one, so most would never share a small node with it. But
+    the text itself follows the crowd longest in all trees, which tells it from
+    its copies. Every document is placed beside the one that does so in each
+    crowded node that it passes. ``crowds`` has node and doc_id.
+    """
+    depth = crowds.groupBy("doc_id").agg(F.count(F.lit(1)).alias("levels"))
+    centres = stored(crowds.join(depth, "doc_id").groupBy("node").agg(F.max(F.struct("levels", "doc_id")).alias("centre"))
+                     .select("node", F.col("centre.doc_id").alias("centre")), "centres")
+    near = stored(crowds.join(centres, "node").select("centre", "doc_id").distinct(), "near-centres")
+    parts = near.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / NODE_ROWS).alias("parts"))
+    placed = near.join(parts, "centre").select(
+        F.xxhash64(F.lit("centre"), "centre", F.pmod(F.xxhash64("doc_id"), "parts")).alias("node"), "centre", "doc_id")
+    return placed.select("node", "doc_id").unionAll(placed.select("node", "centre"))
+
+
 def small_nodes(sketches: DataFrame) -> DataFrame:
     """(node, doc_id): for each tree, every document's first node with at most NODE_ROWS documents.
 
     Nodes with one document are left out. A node that is still larger at the
     last level holds documents that agree on LEVELS hash functions. It is cut
     into random parts, and its least document joins every part to link them.
+    Documents of crowded nodes are placed beside central ones as well.
     """
     schema = "tree int, level int, node long, doc_id long"
     top = stored(sketches.select("doc_id", "sketch").mapInArrow(_paths(range(1)), schema), "top-nodes")
@@ -103,15 +123,17 @@ def small_nodes(sketches: DataFrame) -> DataFrame:
     deeper = stored(crowded.join(sketches.select("doc_id", "sketch"), "doc_id")
                     .mapInArrow(_paths(range(1, LEVELS)), schema), "deeper-nodes")
     sizes = deeper.groupBy("node").agg(F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("least"))
+    placed = deeper.join(sizes, "node")
+    crowds = stored(sized.unionByName(placed.drop("least")).filter(F.col("rows") > NODE_ROWS).select("node", "doc_id"), "crowds")
     fits = (F.col("rows") <= NODE_ROWS) | (F.col("level") == LEVELS - 1)
-    first = deeper.join(sizes, "node").filter(fits).groupBy("tree", "doc_id") \
+    first = placed.filter(fits).groupBy("tree", "doc_id") \
         .agg(F.min(F.struct("level", "node", "rows", "least")).alias("n")).select("doc_id", "n.*").filter("rows > 1")
     parts = F.ceil(F.col("rows") / NODE_ROWS)
     cut = first.withColumn("node", F.when(parts > 1, F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), parts)))
                            .otherwise(F.col("node")))
     anchors = cut.filter(F.col("rows") > NODE_ROWS).select("node", F.col("least").alias("doc_id"))
     return sized.filter(F.col("rows") <= NODE_ROWS).select("node", "doc_id") \
-        .unionAll(cut.select("node", "doc_id")).unionAll(anchors).distinct()
+        .unionAll(cut.select("node", "doc_id")).unionAll(anchors).unionAll(around_centres(crowds)).distinct()
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -251,7 +273,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     expected to repeat its text. Other columns are ignored.
 
     Every link is confirmed on full sets. A pair is missed only if all trees
-    part it: a chance below 1 in 10,000,000 for pairs in small nodes.
+    part it: a chance below 1 in 10,000,000 for pairs in small nodes. In crowds
+    of alike documents each is also compared with the crowd's central one.
     """
     sketches = stored(sketch_documents(docs, size), "sketches")
     texts = stored(sketches.filter("n_shingles > 0").groupBy("set_a", "set_b")

@@ -79,3 +79,19 @@ def test_pairs_in_a_crowd_of_alike_documents(documents, monkeypatch):
     found = sum(groups[a] == groups[b] for a, b in pairs)
     print(f"{found} of {len(pairs)} pairs found in the crowd")
     assert found >= 98 and len(set(groups.values())) >= 1200
+
+
+def test_many_edited_copies_of_one_text(documents, monkeypatch):
+    # Made up: 1,500 copies with seven words changed, each 0.87 like the original and 0.75 like one another.
+    monkeypatch.setattr(module, "NODE_ROWS", 8)
+    rng = random.Random(5)
+    original = [f"b{i}" for i in range(300)]
+    texts = [" ".join(original)]
+    for _ in range(1500):
+        words = list(original)
+        for i in rng.sample(range(0, 300, 3), 7):
+            words[i] = f"o{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    random.Random(6).shuffle(texts)
+    rows = near_copies(documents(texts), 3, 85).collect()
+    assert {r.component_id for r in rows} == {0}
