@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import changes as C
 from gavel.session import scratch_dir
-from gavel.sources.tables import read_table
+from gavel.sources.tables import read_table, stream_path
 from gavel.streaming.changes import (
     change_stream, current_statements, merge_changes, seed_statements, start_change_upserts, statements_table,
 )
@@ -40,7 +40,7 @@ def change_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     work = scratch_dir(spark, "change-stream")
     table = statements_table(spark, os.path.join(work, "statements"))
     seed_statements(table, read_table(spark, source_dir, "statements"))
-    stream = change_stream(spark, source_dir, file_glob="statement_changes.parquet")
+    stream = change_stream(spark, stream_path(source_dir, "statement_changes"))
     start_change_upserts(stream, table, os.path.join(work, "checkpoint")).awaitTermination()
     return current_statements(table)
 

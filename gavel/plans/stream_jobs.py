@@ -1,6 +1,6 @@
 """Streaming jobs: each replays a table file as a stream and returns the final result.
 
-Each job streams the table's Parquet file with ``availableNow`` (process all
+Each job streams the table's Parquet files with ``availableNow`` (process all
 that is there, then stop) into a fresh folder with its own checkpoint, and
 returns the result as a batch read of the sink.
 """
@@ -13,17 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.session import scratch_dir
-from gavel.sources.tables import load_sources, read_table
+from gavel.sources.tables import load_sources, read_table, stream_path
 from gavel.streaming import payments as P
 from gavel.streaming.overpayments import OVERPAYMENT_ALERTS_SQL, read_overpayment_alerts, start_overpayment_alerts
 from gavel.streaming.report import read_streaming_report, start_streaming_report
 
 REPORT_AS_OF = dt.datetime(2026, 7, 1)
-PAYMENTS_FILE = "statement_payments.parquet"
 
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.payment_stream(spark, source_dir, file_glob=PAYMENTS_FILE)
+    return P.payment_stream(spark, stream_path(source_dir, "statement_payments"))
 
 
 def payment_stream_bank_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str, strict: bool = T
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """The path from which a stream reads one table, be it a single file or a folder of part files.
+
+    Streams take a single file only by a pattern, so the last letter of the
+    name stands in brackets.
+    """
+    return os.path.join(source_dir, f"{name}.parque[t]")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The accounts tables one report run reads."""

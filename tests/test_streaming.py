@@ -65,6 +65,22 @@ def test_bank_totals_and_dedupe_survive_a_restart(spark, sf0001):
     assert as_multiset(deduped.collect()) == as_multiset(payments.distinct().collect())
 
 
+def test_stream_jobs_read_tables_of_one_file_and_of_several(spark, sf0001):
+    from gavel.plans import change_jobs, stream_jobs
+
+    several = tempfile.mkdtemp(prefix="gavel-parts-")
+    names = ("sale_details", "client_accounts", "statements", "statement_payments", "statement_lines", "lot_details",
+             "vat_rates", "statement_changes")
+    for name in names:
+        read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(several, f"{name}.parquet"))
+    for job in (stream_jobs.daily_payment_intake, stream_jobs.payment_stream_dedupe,
+                stream_jobs.payment_stream_bank_totals, stream_jobs.late_payment_entries,
+                stream_jobs.streaming_paid_statements, stream_jobs.overpayment_alerts,
+                change_jobs.change_stream_upsert):
+        want = as_multiset(job(spark, sf0001).collect())
+        assert want and as_multiset(job(spark, several).collect()) == want, job.__name__
+
+
 def test_folded_totals_equal_the_log_and_survive_a_stop(spark):
     # Made-up payments, one batch each; every second batch folds the log.
     inbox, work = tempfile.mkdtemp(prefix="gavel-inbox-"), tempfile.mkdtemp(prefix="gavel-folds-")
