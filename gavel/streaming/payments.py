@@ -114,7 +114,8 @@ def start_dedupe(payments: DataFrame, out_root: str, checkpoint: str,
         passed = read_if_present(spark, out_root, schema)
         if passed is not None:
             passed = passed.where(F.col("batch_id") < batch_id)
-        first_deliveries(batch, passed).write.mode("overwrite").partitionBy("day") \
+        # Few tasks hold each day, else every task would write a small file for every day.
+        first_deliveries(batch, passed).hint("rebalance", "day").write.mode("overwrite").partitionBy("day") \
             .parquet(os.path.join(out_root, f"batch_id={batch_id}"))
     return _run(payments.writeStream.foreachBatch(write), checkpoint, available_now)
 
