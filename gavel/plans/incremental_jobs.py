@@ -23,7 +23,7 @@ from gavel.operators.layout import TYPED_FOR_LAYOUT
 from gavel.plans.incremental import (
     RunPaths, default_run_id, rendered_report, run_report, seed_baseline,
 )
-from gavel.plans.report import paid_statements_by_day, render_report
+from gavel.plans.report import paid_statements_by_span, render_report
 from gavel.session import checkpoint_root, scratch_dir
 from gavel.sources.baselines import BaselineStore
 from gavel.sources.csv_reports import as_lines, read_lines, read_snapshot, write_lines
@@ -222,8 +222,10 @@ def backfill(spark: SparkSession, src: Sources, state_root: str, out_root: str,
     New rows go to ``out_root/run_date=D/``. A rerun resumes after the last
     day in sequence that has both its new rows and its baseline.
 
-    The reports of all remaining days are computed together in one plan and
-    stored by day; the per-day steps are then only the diff and the commits.
+    The reports of all remaining days are computed together and written
+    once, each row with the days it stands in. A row that stood in the day
+    before's report too isn't new, so each day compares only the rows that
+    begin on it with the committed baseline's rows of the same statements.
     """
     store = BaselineStore(spark, state_root)
     committed = store.committed_days()
@@ -238,26 +240,19 @@ def backfill(spark: SparkSession, src: Sources, state_root: str, out_root: str,
         previous = committed[as_datetime(start)]
         start += dt.timedelta(days=1)
     if start <= last_day:
-        report = paid_statements_by_day(src, start if previous else seed_day, last_day)
-        rendered = render_report(report, keep=["run_date"]).select(*REPORT_COLUMNS, "t_run_date")
-        by_day = os.path.join(scratch_dir(spark, "reports-by-day"), "reports")
-        rendered.repartition("t_run_date", F.pmod(F.xxhash64("statement_no"), F.lit(8))) \
-            .write.partitionBy("t_run_date").parquet(by_day)
-
-        def day_report(day: dt.date) -> DataFrame:
-            path = os.path.join(by_day, f"t_run_date={day.isoformat()}")
-            found = read_if_present(spark, path, RENDERED_REPORT)
-            return spark.createDataFrame([], RENDERED_REPORT) if found is None else found
-
+        reports = paid_statements_by_span(src, start if previous else seed_day, last_day)
+        rendered = render_report(reports, keep=["first_run", "last_run"]) \
+            .withColumnsRenamed({"t_first_run": "first_run", "t_last_run": "last_run"})
+        staged = store.stage_spans(rendered)
         if not previous:
             previous = default_run_id(as_datetime(seed_day))
-            store.commit(previous, as_datetime(seed_day), day_report(seed_day))
+            store.commit_staged(previous, as_datetime(seed_day), staged, seed_day)
         for day in (start + dt.timedelta(days=n) for n in range((last_day - start).days + 1)):
-            current = day_report(day)
-            new_rows(current, store.read(previous)).select(*REPORT_COLUMNS) \
-                .write.mode("overwrite").parquet(folder(day))
+            begun = store.staged_spans(staged).where(F.col("first_run") == F.lit(day)).select(*REPORT_COLUMNS)
+            baseline = store.read(previous).join(begun.select("statement_no"), "statement_no", "left_semi")
+            new_rows(begun, baseline).write.mode("overwrite").parquet(folder(day))
             previous = default_run_id(as_datetime(day))
-            store.commit(previous, as_datetime(day), current)
+            store.commit_staged(previous, as_datetime(day), staged, day)
     found = spark.read.schema(BACKFILL_SCHEMA).parquet(out_root)
     return found.where(F.col("run_date").between(F.lit(first_day), F.lit(last_day))).select(
         "run_date", *REPORT_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.dates import (
@@ -208,19 +208,20 @@ PAID_STATEMENTS_SQL = paid_statements_sql()
 REPORT_PROJECTION_SQL = report_projection_sql()
 
 
-def paid_statements_by_day(src: Sources, first_day: dt.date, last_day: dt.date,
-                           days: int = LOOKBACK_DAYS,
-                           exempt: Sequence[str] = EXEMPT_SALES) -> DataFrame:
-    """The report of every run day in [first_day, last_day] at once, with a run_date column.
+def paid_statements_by_span(src: Sources, first_day: dt.date, last_day: dt.date,
+                            days: int = LOOKBACK_DAYS,
+                            exempt: Sequence[str] = EXEMPT_SALES) -> DataFrame:
+    """The reports of all run days in [first_day, last_day], each row once with the days it stands in.
 
     Run day D is the report at D 00:00:00 with the payments recorded before
-    it, exactly as ``paid_statements(src, D, entered_before=D)``. Statement
-    details (window, lots, names) are built once for the widest window. A
-    statement qualifies on a contiguous range of days (from its sale's date
-    until 179 days after its statement date) and a payment counts from the
-    day after it was recorded, so each row is exploded over just those days:
-    the fan-out is bounded by the number of run days, and no join pairs rows
-    with days.
+    it: the rows with D from first_run to last_run equal
+    ``paid_statements(src, D, entered_before=D)``. Most rows stay the same for
+    many days, so there are about as many rows as in one report, not in one
+    per day. Statement details (window, lots, names) are built once for the
+    widest window. A statement qualifies on a contiguous range of days (from
+    its sale's date until 179 days after its statement date), and a sum of
+    payments holds from the day after a payment was recorded until the next
+    such day; a report row stands where both do.
     """
     first_ts, last_ts = as_datetime(first_day), as_datetime(last_day)
     first, last = F.lit(first_ts.date()), F.lit(last_ts.date())
@@ -235,24 +236,25 @@ def paid_statements_by_day(src: Sources, first_day: dt.date, last_day: dt.date,
     start = F.when(is_exempt, first).otherwise(F.greatest(first, held_from))
     end = F.least(last, F.date_add(F.col("statement_date"), days - 1))
     details = statement_details(src, widest)
-    details_by_day = details.where(start <= end).withColumn(
-        "run_date", F.explode(F.sequence(start, end)))
 
     keys = widest.select("statement_no")
     payments = src.payments.join(keys, "statement_no", "left_semi")
     counted_from = F.greatest(first, F.date_add(F.to_date("entered_at"), 1))
-    # Summed per first day that counts them, before they are copied to the later days.
+    # One row per first day that counts some payments, so a group has at most one per run day.
     first_days = payments.withColumn("counted_from", counted_from).where(F.col("counted_from") <= last) \
         .groupBy("statement_no", "pay_date", "counted_from").agg(*bucket_sums(F.col("method"), F.col("amount")))
-    totals = first_days.select(
-        "statement_no", "pay_date", "other_total",
-        F.explode(F.sequence(F.col("counted_from"), last)).alias("run_date")) \
-        .groupBy("run_date", "statement_no", "pay_date").agg(F.sum("other_total").alias("other_total"))
-    bank = totals.where(F.col("other_total") != F.lit(0)).select(
-        "run_date", "statement_no", "pay_date", F.col("other_total").alias("bank_transfer"))
-    rows = details_by_day.join(bank, ["run_date", "statement_no"])
+    group = Window.partitionBy("statement_no", "pay_date").orderBy("counted_from")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bank = first_days.select(
+        "statement_no", "pay_date", "counted_from",
+        F.coalesce(F.date_sub(F.lead("counted_from").over(group), 1), last).alias("counted_to"),
+        F.sum("other_total").over(so_far).alias("bank_transfer")).where(F.col("bank_transfer") != F.lit(0))
+    rows = details.join(bank, "statement_no") \
+        .withColumn("first_run", F.greatest(start, "counted_from")) \
+        .withColumn("last_run", F.least(end, "counted_to")) \
+        .where((start <= end) & (F.col("first_run") <= F.col("last_run")))
     return rows.select(
-        "run_date", "sale_no", "sale_date", "vendor_ref", "account_name", "payee", "statement_no",
+        "first_run", "last_run", "sale_no", "sale_date", "vendor_ref", "account_name", "payee", "statement_no",
         "statement_date", F.col("total").alias("amount"), "left_to_pay",
         single_line(F.col("notes")).alias("notes"), net_total().alias("net_total"),
         F.col("pay_date").alias("payment_date"),

@@ -4,7 +4,9 @@ A run writes its report once, makes its other outputs from what it wrote, and
 appends one row to the commit log after they have all succeeded. Readers take
 the latest committed version. Every attempt writes to a folder of its own,
 which the log names, so a run or rerun that stops part-way leaves the
-previous baseline whole and current.
+previous baseline whole and current. Where the reports of many days are made
+together, they share one folder, in which each row stands once with the days
+it is part of; each day is then committed by its own entry in the log.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("as_of", T.TimestampNTZType(), False),
     T.StructField("commit_seq", T.LongType(), False),
     T.StructField("folder", T.StringType(), True),
+    # The day to read from a folder with the reports of several days, else NULL.
+    T.StructField("day", T.DateType(), True),
 ])
+REPORTS_BY_SPAN = T.StructType([
+    *RENDERED_REPORT.fields, T.StructField("last_run", T.DateType()), T.StructField("first_run", T.DateType())])
 
 
 class BaselineStore:
@@ -59,6 +65,10 @@ class BaselineStore:
             raise FileNotFoundError(f"no committed baseline {run_id} under {self.root}")
         # Commits from before attempts had folders name none.
         folder = row["folder"] or f"run_id={run_id}"
+        if row["day"]:
+            day = F.lit(row["day"])
+            return self.staged_spans(folder).where(day.between(F.col("first_run"), F.col("last_run"))) \
+                .select(*REPORT_COLUMNS)
         return self.spark.read.schema(RENDERED_REPORT).parquet(os.path.join(self.root, "snapshots", folder))
 
     def committed_days(self) -> dict[dt.datetime, str]:
@@ -82,9 +92,22 @@ class BaselineStore:
         rendered.write.parquet(path)
         return folder, self.spark.read.schema(rendered.schema).parquet(path)
 
-    def commit_staged(self, run_id: str, as_of: dt.datetime, folder: str) -> None:
-        """Make a staged report the baseline ``run_id`` by an entry in the commit log."""
-        entry = self.spark.createDataFrame([(run_id, as_of, time.time_ns(), folder)], COMMIT_SCHEMA)
+    def stage_spans(self, rendered: DataFrame) -> str:
+        """Write the reports of several days once, each row with its first and last day; returns their folder."""
+        folder = os.path.join("spans", f"attempt-{uuid.uuid4().hex[:12]}")
+        rendered.select(*REPORTS_BY_SPAN.names).hint("rebalance", "first_run") \
+            .write.partitionBy("first_run").parquet(os.path.join(self.root, "snapshots", folder))
+        return folder
+
+    def staged_spans(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(REPORTS_BY_SPAN).parquet(os.path.join(self.root, "snapshots", folder))
+
+    def commit_staged(self, run_id: str, as_of: dt.datetime, folder: str, day: dt.date | None = None) -> None:
+        """Make a staged report the baseline ``run_id`` by an entry in the commit log.
+
+        ``day`` tells which report is meant in a folder written by ``stage_spans``.
+        """
+        entry = self.spark.createDataFrame([(run_id, as_of, time.time_ns(), folder, day)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def commit(self, run_id: str, as_of: dt.datetime, rendered: DataFrame) -> None:

@@ -186,6 +186,20 @@ def test_backfill_resumes_and_matches_brute_force(spark, odd):
     assert as_multiset(got) == as_multiset(want)
 
 
+def test_backfill_stores_a_lasting_row_once(spark, odd):
+    src = load_sources(spark, odd)
+    state, out = (os.path.join(tempfile.mkdtemp(prefix="gavel-spans-"), d) for d in ("state", "new"))
+    first, last = dt.date(2026, 6, 20), dt.date(2026, 6, 26)
+    inc.backfill(spark, src, state, out, first, last).count()
+    store = BaselineStore(spark, state)
+    report = inc.rendered_report(src, dt.datetime(2026, 6, 26), entered_before=dt.datetime(2026, 6, 26))
+    want = report.select(*REPORT_COLUMNS).fillna("").collect()
+    assert as_multiset(store.read("2026-06-26").fillna("").collect()) == as_multiset(want)
+    assert len(store.committed_days()) == 8
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(state, "snapshots")).count()
+    assert stored < 2 * len(want)
+
+
 def _plain(value):
     from decimal import ROUND_HALF_UP, Decimal
     if value is None:
