@@ -10,7 +10,6 @@ under control (Spark's CSV writer rewrites a bare LF inside a quoted field).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,17 +104,13 @@ def read_lines(spark: SparkSession, path: str, group: str | None = None) -> Data
         group, (F.col("_n") - F.col("_first") + 1).alias("line_no"), "text")
 
 
-# Reader options for the old baseline dialect.
+# Parser options for the old baseline dialect.
 SNAPSHOT_READ_OPTIONS = {
-    "header": "false",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
-    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": CRLF,
 }
 
 
@@ -123,6 +118,30 @@ class SnapshotHeaderError(ValueError):
     """A CSV snapshot's header is missing or differs from the 13 report headers."""
 
 
+def _breaks_quotes() -> Column:
+    """Whether a line has an odd number of quotes, so that a quoted field begins or ends on another line."""
+    return F.length(F.regexp_replace("text", '[^"]+', "")) % 2 == 1
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CRLF text files as ``text``, each whole, read by many tasks even from one file.
+
+    Most files have one record per line. Only where a quoted field holds a
+    CRLF are the lines numbered: of the lines with an odd number of quotes,
+    every first one begins a record that the next one ends.
+    """
+    lines = spark.read.option("lineSep", CRLF).text(path).withColumnRenamed("value", "text")
+    if lines.where(_breaks_quotes()).isEmpty():
+        return lines
+    numbered = read_lines(spark, path)
+    ends = number_rows(numbered.where(_breaks_quotes()).select("line_no"), [F.col("line_no")], name="nth")
+    broken = ends.groupBy(F.ceil(F.col("nth") / 2)).agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")) \
+        .select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    return numbered.join(broken, "line_no", "left").groupBy(F.coalesce("first", "line_no")) \
+        .agg(F.array_join(pieces.getField("text"), CRLF).alias("text")).select("text")
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV snapshot into the 13 report text columns; empty fields become ''.
 
@@ -138,9 +157,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     first = spark.read.option("lineSep", CRLF).text(files["first"]).first()["value"]
     if first != header_text():
         raise SnapshotHeaderError(f"snapshot header differs from the report headers: {first!r}")
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in DISPLAY_HEADERS])
-    raw = spark.read.schema(schema).options(**SNAPSHOT_READ_OPTIONS).csv(path).toDF(*REPORT_COLUMNS)
+    schema = ", ".join(f"{c} string" for c in REPORT_COLUMNS)
     # Later parts have no header, so it is told from the rows by its content.
-    is_header = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(h))
-                                        for c, h in zip(REPORT_COLUMNS, DISPLAY_HEADERS, strict=True)])
-    return raw.where(~is_header).fillna("")
+    records = read_records(spark, path).where(~F.col("text").isin("", header_text()))
+    return records.select(F.from_csv("text", schema, SNAPSHOT_READ_OPTIONS).alias("row")).select("row.*").fillna("")

@@ -59,6 +59,27 @@ def test_written_file_is_crlf_and_reads_back(spark):
     assert [r.line_no for r in lines] == [1, 2, 3]
 
 
+def test_a_large_snapshot_file_is_read_by_several_tasks(spark):
+    # Made-up fields with every kind of line end, quote and space, some over several lines.
+    odd = [*ODD_FIELDS, "two\r\nlines", '"\r\n\r\n","', "\r\n"]
+    rows = [tuple(odd[(i * 5 + j) % len(odd)] for j in range(12)) + (f"row {i}", i + 1) for i in range(3000)]
+    plain = [tuple(v if v is None else v.replace("\r\n", " ") for v in r[:13]) + r[13:] for r in rows]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for given in (rows, plain):
+            folder = os.path.join(tempfile.mkdtemp(prefix="gavel-csv-large-"), "snap")
+            write_lines(as_lines(rows_df(spark, given)), folder)
+            assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+            back = read_snapshot(spark, folder)
+            assert given is rows or back.rdd.getNumPartitions() > 3
+            assert sorted(map(tuple, back.collect())) == sorted(tuple(v or "" for v in r[:13]) for r in given)
+            assert back.where(F.col("payment_date") == "row 7").count() == 0
+            assert back.where(F.col("bank_transfer") == "row 7").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_snapshot_with_changed_header_fails(spark):
     folder = tempfile.mkdtemp(prefix="gavel-csv-bad-")
     with open(os.path.join(folder, "part-00000.csv"), "w", newline="") as f:
