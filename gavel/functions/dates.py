@@ -7,14 +7,17 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first forms that staff key statement dates in, as text shapes and as
-# the date layouts that read them. Each may carry a trailing " HH:mm:ss",
+# Day-first forms that staff key statement dates in: each date layout with
+# the shape of the texts it reads. Each may carry a trailing " HH:mm:ss",
 # which is ignored.
-_TIME_SUFFIX = r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_SHAPE = (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
-          r"|[0-9]{1,2} [A-Za-z]+ [0-9]{4}"
-          r"|[0-9]{4}-[0-9]{2}-[0-9]{2})$")
-DATE_LAYOUTS = ("d/M/yyyy", "d MMM yyyy", "d MMMM yyyy", "yyyy-MM-dd")
+_TIME_SUFFIX = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_SHAPES = {
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
+    "d MMM yyyy": r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}",
+    "d MMMM yyyy": r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+DATE_LAYOUTS = tuple(_SHAPES)
 
 
 def parse_uk_date(text: Column, layouts: tuple[str, ...] = DATE_LAYOUTS,
@@ -24,14 +27,19 @@ def parse_uk_date(text: Column, layouts: tuple[str, ...] = DATE_LAYOUTS,
     Accepts d/M/yyyy, d MMM yyyy and d MMMM yyyy (English month names, any
     case) and yyyy-MM-dd, each optionally followed by " HH:mm:ss", after
     trimming spaces. Impossible dates, two-digit years and other text give
-    NULL. The shape is checked once by pattern (so a two-digit year is never
-    read as year 26); Spark's date parser then reads the matching layout.
+    NULL. A layout is tried only on text of its shape: a two-digit year is
+    never read as year 26, and few texts fail in Spark's date parser, where a
+    failure takes many times as long as a success.
     ``layouts`` narrows the accepted layouts; with ``strict``, text that is
     not blank but cannot be read fails the job instead of giving NULL.
     """
-    base = F.regexp_replace(F.trim(text), _TIME_SUFFIX, "")
-    parsed = F.coalesce(*[F.try_to_date(base, layout) for layout in layouts])
-    result = F.when(base.rlike(_SHAPE), parsed)
+    keyed = F.trim(text)
+
+    def read(layout: str) -> Column:
+        date_part = F.substring_index(keyed, " ", layout.count(" ") + 1)
+        return F.when(keyed.rlike(_SHAPES[layout] + _TIME_SUFFIX), F.try_to_date(date_part, layout))
+
+    result = F.coalesce(*[read(layout) for layout in layouts])
     if strict:
         unreadable = result.isNull() & text.isNotNull() & (F.trim(text) != F.lit(""))
         fail = F.raise_error(F.concat(F.lit("unreadable statement date: "), text)).cast("date")

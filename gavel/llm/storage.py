@@ -7,14 +7,9 @@ from typing import Any
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.session import scratch_dir
+from gavel.session import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and return the written rows."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["Shared", "read_documents", "stored"]
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:

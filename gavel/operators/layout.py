@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gavel.functions.money import plain_money, round_money
 from gavel.functions.text import sale_type
 from gavel.operators.ordering import number_rows
+from gavel.session import stored
 from gavel.sources.schemas import MONEY_2DP, MONEY_COLUMNS, REPORT_COLUMNS
 
 # Typed columns the layout needs next to the rendered text.
@@ -209,8 +210,8 @@ def build_layout(new: DataFrame) -> Layout:
 
 def pinned(layout: Layout) -> Layout:
     """The layout with its attachment lines materialised once, for several writes."""
-    by_type = layout.type_layout.checkpoint(eager=True)
-    types = layout.types.checkpoint(eager=True)
+    by_type = stored(layout.type_layout, "type-layout")
+    types = stored(layout.types, "sale-types")
     return Layout(new=layout.new, keys=layout.keys, details=layout.details,
                   subtotals=layout.subtotals, runs=layout.runs, types=types,
                   type_layout=by_type, master_layout=master_layout(by_type, types))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.session import checkpoint_root
+from gavel.session import checkpoint_root, stored
 
 
 def report_order_columns() -> list[Column]:
@@ -27,18 +27,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "line_no",
     A ``row_number()`` over an unpartitioned window would pull every row into
     one task. Instead the rows are range-partitioned on the order (the
     sampled bounds split even a hot sale across tasks), sorted within each
-    partition and pinned with a reliable checkpoint, so their placement
-    cannot change if a task reruns. The only single-task step is a running
-    sum over one count per partition, a table whose size is the partition
-    count, which is broadcast back.
+    partition and written once with their place, so it cannot change if a
+    task reruns and later steps read only the columns they need. The only
+    single-task step is a running sum over one count per partition, a table
+    whose size is the partition count, which is broadcast back.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    placed = ranged.select("*", F.spark_partition_id().alias("_nr_part"),
-                           F.monotonically_increasing_id().alias("_nr_pos"))
-    checkpoint_root(spark)
-    placed = placed.checkpoint(eager=True)
+    placed = stored(ranged.select("*", F.spark_partition_id().alias("_nr_part"),
+                                  F.monotonically_increasing_id().alias("_nr_pos")), "numbered")
     counts = placed.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_rows"),
                                          F.min("_nr_pos").alias("_nr_first"))
     before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,7 +21,8 @@ from gavel.functions.dates import as_datetime
 from gavel.operators.diff import new_rows
 from gavel.operators.layout import TYPED_FOR_LAYOUT, Layout, build_layout, pinned
 from gavel.operators.manifest import dispatch_manifest
-from gavel.plans.report import LOOKBACK_DAYS, paid_statements, render_report
+from gavel.plans.report import LOOKBACK_DAYS, qualifying_statements, render_report, report_of
+from gavel.session import stored
 from gavel.sources.baselines import BaselineStore
 from gavel.sources.csv_reports import as_lines, write_lines
 from gavel.sources.schemas import REPORT_COLUMNS
@@ -61,9 +62,13 @@ def default_run_id(as_of: dt.datetime) -> str:
 
 def rendered_report(src: Sources, as_of, entered_before: dt.datetime | None = None,
                     days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The rendered report with the typed columns the layout needs (as ``t_*``)."""
-    report = paid_statements(src, as_of, days, entered_before=entered_before)
-    return render_report(report, keep=TYPED_FOR_LAYOUT)
+    """The rendered report with the typed columns the layout needs (as ``t_*``).
+
+    The qualifying statements are picked from the whole table and written
+    once, as the report reads them several times.
+    """
+    qualifying = stored(qualifying_statements(src, as_of, days), "qualifying-statements")
+    return render_report(report_of(src, qualifying, entered_before), keep=TYPED_FOR_LAYOUT)
 
 
 def new_rows_for_run(spark: SparkSession, src: Sources, store: BaselineStore, as_of, run_id: str | None = None,

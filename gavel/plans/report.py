@@ -72,9 +72,11 @@ def statement_details(src: Sources, qualifying: DataFrame) -> DataFrame:
     """Qualifying statements with their lot sums and their vendor's names."""
     # One inner join keeps only the qualifying statements' lines and gives
     # each its sale; only lots of those sales can match, so the rest are
-    # dropped before the (sale_id, lot_no) shuffle.
+    # dropped before the (sale_id, lot_no) shuffle. The sales are taken from
+    # their own small table, so that the lots needn't be shuffled by sale for it.
     lines = src.lines.join(qualifying.select("statement_no", "sale_id"), "statement_no")
-    sale_lots = src.lots.join(qualifying.select("sale_id").distinct(), "sale_id", "left_semi")
+    sales = src.sales.select("sale_id").join(qualifying, "sale_id", "left_semi")
+    sale_lots = src.lots.join(sales, "sale_id", "left_semi")
     lots = lot_sums(lines, sale_lots, src.vat_rates)
     clients = src.clients.select(
         F.col("client_ref").alias("vendor_ref"),
@@ -115,7 +117,11 @@ def paid_statements(src: Sources, as_of, days: int = LOOKBACK_DAYS,
     optimizer may broadcast or sort-merge by size, with skew handled by
     adaptive execution.
     """
-    qualifying = qualifying_statements(src, as_of, days, exempt)
+    return report_of(src, qualifying_statements(src, as_of, days, exempt), entered_before)
+
+
+def report_of(src: Sources, qualifying: DataFrame, entered_before: dt.datetime | None = None) -> DataFrame:
+    """The typed payment report of given qualifying statements, which its plan reads several times."""
     payments = src.payments
     if entered_before is not None:
         payments = payments.where(F.col("entered_at") < timestamp_literal(entered_before))

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import os
 
 from gavel.operators import analytics as A
+from gavel.plans.incremental import rendered_report
 from gavel.plans.report import paid_statements
 from gavel.sources.tables import load_sources, read_table
 
@@ -27,6 +29,13 @@ def test_report_plan(spark, sf0001):
                              for block in lots_scan)
 
 
+def test_daily_report_reads_the_statements_table_once(spark, sf0001):
+    text = formatted(rendered_report(load_sources(spark, sf0001), "2026-07-01"))
+    assert os.path.join(sf0001, "statement_payments.parquet") in text
+    # The qualifying statements were written beforehand; the report reads only those.
+    assert os.path.join(sf0001, "statements.parquet") not in text
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark, sf0001):
     df = A.top_lots_by_hammer(read_table(spark, sf0001, "sale_details"),
                               read_table(spark, sf0001, "lot_details"))
